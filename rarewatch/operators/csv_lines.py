@@ -27,10 +27,8 @@ def _unquote(cell: Column) -> Column:
 
 
 def _int_ok(cell: Column) -> Column:
-    digits = F.regexp_replace(F.regexp_replace(cell, "^-", ""), "^0+", "")
-    small = F.length(digits) <= 10
-    value = F.when(small & F.regexp_like(cell, F.lit(_INT)), cell.cast("long"))
-    return F.regexp_like(cell, F.lit(_INT)) & small & value.between(INT_MIN, INT_MAX)
+    value = cell.try_cast("long")
+    return F.regexp_like(cell, F.lit(_INT)) & F.coalesce(value.between(INT_MIN, INT_MAX), F.lit(False))
 
 
 def _double_ok(cell: Column) -> Column:
@@ -51,13 +49,14 @@ def csv_rejects(lines: DataFrame) -> DataFrame:
     """file, line_no, reason ('blank', 'short', 'long', 'bad_value'), bad_column, and the raw line."""
     cells = line_cells(lines)
     n = F.size("cells")
+    def bad(i: int, kind: str) -> Column:
+        cell = F.get(F.col("cells"), i)
+        ok = _int_ok(cell) if kind == "integer" else _double_ok(cell)
+        return (F.length(cell) > 0) & ~ok
+
     bad_col = F.coalesce(
         *[
-            F.when(
-                (F.length(F.get(F.col("cells"), i)) > 0)
-                & ~(_int_ok(F.get(F.col("cells"), i)) if t.typeName() == "integer" else _double_ok(F.get(F.col("cells"), i))),
-                F.lit(name),
-            )
+            F.when(bad(i, t.typeName()), F.lit(name))
             for i, (name, t) in enumerate(RECORD_FIELDS)
             if t.typeName() in ("integer", "double")
         ]

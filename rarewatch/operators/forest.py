@@ -125,6 +125,9 @@ class FrozenForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             return F.lit(node.node_id)
         if depth > 64:
             raise ValueError("tree deeper than 64 levels")
+        if node.feature is None or node.threshold is None:
+            # "x <= null" is never true, so such a split always sends rows right.
+            return FrozenForestModel._leaf_expr(nodes, node.right, x, depth + 1)
         go_left = x[node.feature] <= F.lit(float(node.threshold))
         return F.when(go_left, FrozenForestModel._leaf_expr(nodes, node.left, x, depth + 1)).otherwise(
             FrozenForestModel._leaf_expr(nodes, node.right, x, depth + 1)
@@ -152,7 +155,7 @@ class FrozenForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         feats = F.col(self.getOrDefault(self.featuresCol))
         n_features = 1 + max(
-            (n.feature for t in self.trees() for n in t.values() if not n.is_leaf), default=0
+            (n.feature for t in self.trees() for n in t.values() if not n.is_leaf and n.feature is not None), default=0
         )
         x = [feats.getItem(i) for i in range(n_features)]
         return score_with_leaves(dataset, self.leaf_columns(x), self.leaf_share_tables())
@@ -250,7 +253,7 @@ def feature_importance(nodes: DataFrame, scaler: DataFrame) -> DataFrame:
     sum 1 (trees without informative splits are skipped), summed over trees
     and scaled to sum 1 again. Features never split on get 0.
     """
-    splits = nodes.filter(F.col("left_child") >= 0).select(
+    splits = nodes.filter((F.col("left_child") >= 0) & F.col("feature_index").isNotNull()).select(
         "tree_id",
         "feature_index",
         (F.col("gain") * F.aggregate("class_counts", F.lit(0.0), lambda acc, x: acc + x)).alias("raw"),
