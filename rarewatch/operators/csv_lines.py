@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from rarewatch.schema import RECORD_FIELDS
 
-# Commas followed by an even number of quotes up to the end of the line.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One cell with the comma before it: a quoted cell ("" is an escaped quote)
+# or an unquoted run without commas. Possessive quantifiers keep matching
+# linear in the line length.
+_CELL = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 _INT = r"^-?[0-9]+$"
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -27,8 +29,12 @@ def _unquote(cell: Column) -> Column:
 
 
 def _int_ok(cell: Column) -> Column:
-    value = cell.try_cast("long")
-    return F.regexp_like(cell, F.lit(_INT)) & F.coalesce(value.between(INT_MIN, INT_MAX), F.lit(False))
+    """Optional minus and digits, within the 32-bit range, checked on the text itself."""
+    digits = F.regexp_replace(cell, r"^-?0*", "")
+    negative = F.startswith(cell, F.lit("-"))
+    limit = F.when(negative, F.lit(str(-INT_MIN))).otherwise(F.lit(str(INT_MAX)))
+    in_range = (F.length(digits) < 10) | ((F.length(digits) == 10) & (digits <= limit))
+    return F.regexp_like(cell, F.lit(_INT)) & in_range
 
 
 def _double_ok(cell: Column) -> Column:
@@ -36,42 +42,50 @@ def _double_ok(cell: Column) -> Column:
 
 
 def line_cells(lines: DataFrame) -> DataFrame:
-    """Data lines (header skipped, one trailing CR dropped) with their unquoted cells."""
+    """Data lines (header skipped, one trailing CR dropped) with their raw cells, quotes kept."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
     return (
         lines.filter(F.col("line_no") > 1)
         .select("file", "line_no", "line", text.alias("text"))
-        .withColumn("cells", F.transform(F.split(F.col("text"), _SPLIT, -1), _unquote))
+        .withColumn("cells", F.regexp_extract_all(F.col("text"), F.lit(_CELL), 1))
     )
 
 
 def csv_rejects(lines: DataFrame) -> DataFrame:
-    """file, line_no, reason ('blank', 'short', 'long', 'bad_value'), bad_column, and the raw line."""
-    cells = line_cells(lines)
-    n = F.size("cells")
-    def bad(i: int, kind: str) -> Column:
-        cell = F.get(F.col("cells"), i)
-        ok = _int_ok(cell) if kind == "integer" else _double_ok(cell)
-        return (F.length(cell) > 0) & ~ok
-
-    bad_col = F.coalesce(
+    """file, line_no, reason ('blank', 'short', 'long', 'bad_value'), bad_column, and the raw line.
+
+    Cells are unquoted once, each checked once, and the first failing column
+    picked from the flags, in separate projections so no check runs twice.
+    """
+    typed = [(i, name, t.typeName()) for i, (name, t) in enumerate(RECORD_FIELDS) if t.typeName() in ("integer", "double")]
+    cells = line_cells(lines).select(
+        "file", "line_no", "line", "text", F.size("cells").alias("n_cells"),
+        *[_unquote(F.get(F.col("cells"), i)).alias(f"_c{i}") for i, _, _ in typed],
+    )
+    checked = cells.select(
+        "file", "line_no", "line", "text", "n_cells",
         *[
-            F.when(bad(i, t.typeName()), F.lit(name))
-            for i, (name, t) in enumerate(RECORD_FIELDS)
-            if t.typeName() in ("integer", "double")
-        ]
+            ((F.length(f"_c{i}") > 0) & ~(_int_ok(F.col(f"_c{i}")) if kind == "integer" else _double_ok(F.col(f"_c{i}")))).alias(f"_bad{i}")
+            for i, _, kind in typed
+        ],
     )
+    bad_col = F.coalesce(*[F.when(F.col(f"_bad{i}"), F.lit(name)) for i, name, _ in typed])
     reason = (
         F.when(F.length("text") == 0, F.lit("blank"))
-        .when(n < 10, F.lit("short"))
-        .when(n > 10, F.lit("long"))
+        .when(F.col("n_cells") < 10, F.lit("short"))
+        .when(F.col("n_cells") > 10, F.lit("long"))
         .when(bad_col.isNotNull(), F.lit("bad_value"))
     )
-    flagged = cells.select("file", "line_no", "line", reason.alias("reason"), bad_col.alias("bad_column"))
-    return flagged.filter(F.col("reason").isNotNull()).select(
-        "file",
-        "line_no",
-        "reason",
-        F.when(F.col("reason") == F.lit("bad_value"), F.col("bad_column")).alias("bad_column"),
-        "line",
+    # Rejected lines leave through a generator rather than a filter: a filter
+    # on `reason` would be pushed below the projections and repeat the cell
+    # parsing inside it.
+    rejected = F.when(
+        reason.isNotNull(),
+        F.array(F.struct(
+            reason.alias("reason"),
+            F.when(reason == F.lit("bad_value"), bad_col).alias("bad_column"),
+        )),
+    )
+    return checked.select("file", "line_no", "line", F.explode(rejected).alias("r")).select(
+        "file", "line_no", "r.reason", "r.bad_column", "line"
     )

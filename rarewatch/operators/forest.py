@@ -119,23 +119,23 @@ class FrozenForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     # -- compilation -------------------------------------------------------
     @staticmethod
-    def _leaf_expr(nodes: dict[int, TreeNode], node_id: int, x: list[Column], depth: int = 0) -> Column:
+    def _leaf_sql(nodes: dict[int, TreeNode], node_id: int, x: list[str], depth: int = 0) -> str:
+        """SQL CASE expression giving the id of the leaf a row reaches from ``node_id``."""
         node = nodes[node_id]
         if node.is_leaf:
-            return F.lit(node.node_id)
+            return str(node.node_id)
         if depth > 64:
             raise ValueError("tree deeper than 64 levels")
         if node.feature is None or node.threshold is None:
             # "x <= null" is never true, so such a split always sends rows right.
-            return FrozenForestModel._leaf_expr(nodes, node.right, x, depth + 1)
-        go_left = x[node.feature] <= F.lit(float(node.threshold))
-        return F.when(go_left, FrozenForestModel._leaf_expr(nodes, node.left, x, depth + 1)).otherwise(
-            FrozenForestModel._leaf_expr(nodes, node.right, x, depth + 1)
-        )
+            return FrozenForestModel._leaf_sql(nodes, node.right, x, depth + 1)
+        left = FrozenForestModel._leaf_sql(nodes, node.left, x, depth + 1)
+        right = FrozenForestModel._leaf_sql(nodes, node.right, x, depth + 1)
+        return f"CASE WHEN {x[node.feature]} <= {sql_double(node.threshold)} THEN {left} ELSE {right} END"
 
-    def leaf_columns(self, x: list[Column]) -> list[Column]:
-        """Per tree, the id of the leaf the row lands in."""
-        return [self._leaf_expr(nodes, 0, x) for nodes in self.trees()]
+    def leaf_sql(self, x: list[str]) -> list[str]:
+        """Per tree, a SQL expression for the id of the leaf the row lands in."""
+        return [self._leaf_sql(nodes, 0, x) for nodes in self.trees()]
 
     def leaf_share_tables(self) -> list[list[list[float]]]:
         """Per tree and class, the class share of every leaf, indexed by node id."""
@@ -153,33 +153,41 @@ class FrozenForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return tables
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        feats = F.col(self.getOrDefault(self.featuresCol))
+        feats = f"`{self.getOrDefault(self.featuresCol)}`"
         n_features = 1 + max(
             (n.feature for t in self.trees() for n in t.values() if not n.is_leaf and n.feature is not None), default=0
         )
-        x = [feats.getItem(i) for i in range(n_features)]
-        return score_with_leaves(dataset, self.leaf_columns(x), self.leaf_share_tables())
+        x = [f"{feats}[{i}]" for i in range(n_features)]
+        return score_with_leaves(dataset, self.leaf_sql(x), self.leaf_share_tables())
+
+
+def sql_double(v: float) -> str:
+    """A SQL literal that parses back to exactly this double."""
+    if math.isnan(v) or math.isinf(v):
+        return f"CAST('{v!r}' AS DOUBLE)"
+    return f"{v!r}D"
 
 
-def score_with_leaves(df: DataFrame, leaves: list[Column], tables: list[list[list[float]]]) -> DataFrame:
-    """Adds raw_prediction, probability and prediction from per-tree leaf ids.
+def score_with_leaves(df: DataFrame, leaves: list[str], tables: list[list[list[float]]]) -> DataFrame:
+    """Adds raw_prediction, probability and prediction from per-tree leaf-id expressions.
 
     The leaf ids are one projection of nested CASE expressions; the next
     projection looks each leaf's class shares up in constant arrays and sums
-    them in tree order. Both stay inside whole-stage codegen.
+    them in tree order. The expressions are handed to Spark as SQL text, one
+    parse per tree, and evaluated in generated code.
     """
     n_trees = len(leaves)
     k = len(tables[0]) if tables else 2
     leaf_names = [f"_leaf_{t}" for t in range(n_trees)]
-    with_leaves = df.select("*", *[leaf.alias(name) for leaf, name in zip(leaves, leaf_names)])
+    with_leaves = df.select("*", *[F.expr(sql).alias(name) for sql, name in zip(leaves, leaf_names)])
     sums = []
     for c in range(k):
-        total = None
-        for t in range(n_trees):
-            share = F.element_at(F.array(*[F.lit(v) for v in tables[t][c]]), F.col(leaf_names[t]) + F.lit(1))
-            total = share if total is None else total + share
-        sums.append(total.alias(f"_raw_{c}"))
-    raw = with_leaves.select("*", *sums).drop(*leaf_names)
+        terms = [
+            f"element_at(array({', '.join(sql_double(v) for v in tables[t][c])}), {leaf_names[t]} + 1)"
+            for t in range(n_trees)
+        ]
+        sums.append(F.expr(" + ".join(terms)).alias(f"_raw_{c}"))
+    raw = with_leaves.select(*[F.col(f"`{c}`") for c in df.columns], *sums)
     n = F.lit(float(n_trees))
     pred = F.lit(0.0)
     best = F.col("_raw_0")
@@ -187,7 +195,7 @@ def score_with_leaves(df: DataFrame, leaves: list[Column], tables: list[list[lis
         pred = F.when(F.col(f"_raw_{c}") > best, F.lit(float(c))).otherwise(pred)
         best = F.greatest(best, F.col(f"_raw_{c}"))
     return raw.select(
-        *[c for c in df.columns],
+        *[F.col(f"`{c}`") for c in df.columns],
         F.array(*[F.col(f"_raw_{c}") for c in range(k)]).alias("raw_prediction"),
         F.array(*[F.col(f"_raw_{c}") / n for c in range(k)]).alias("probability"),
         pred.alias("prediction"),
