@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions import labels as L
 from rarewatch.functions.alerts import alerts, certainty
-from rarewatch.operators.prefix import quantile_bounds, range_chunk, running_before
+from rarewatch.operators.prefix import running_before
 from rarewatch.schema import SAFE_LABEL, SERVED_THRESHOLD
 
 BINARY = "binary"
@@ -216,24 +216,36 @@ def score_histogram(prepared: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def score_curve(prepared: DataFrame, n_chunks: int = 64) -> DataFrame:
+def probability_chunk(score: F.Column, n_chunks: int = 4096) -> F.Column:
+    """Chunk id that grows with a probability in Spark's ordering: equal-width
+    bins over [0, 1], scores below 0 in the first, above 1 in the last, NaN after all."""
+    binned = F.floor(score * F.lit(float(n_chunks))).cast("long")
+    return (
+        F.when(F.isnan(score), F.lit(n_chunks))
+        .when(score >= F.lit(1.0), F.lit(n_chunks - 1))
+        .when(score < F.lit(0.0), F.lit(0))
+        .otherwise(binned)
+        .cast("long")
+    )
+
+
+def score_curve(prepared: DataFrame) -> DataFrame:
     """One row per binary model and distinct score, highest score first, with
     ``pos``/``neg`` at that score and ``pos_above``/``neg_above`` at strictly higher scores,
     plus the model totals ``P`` and ``N``.
 
-    The running totals use chunked prefix sums (no single-task window), with
-    chunk cut points taken from the score distribution.
+    Rows are first reduced to one per (model, distinct score); the running
+    totals then use chunked prefix sums over probability bins, so no task
+    holds a model's whole curve and no extra pass is needed to pick bins.
     """
     per_score = binary_scores(prepared).groupBy("model", "score").agg(
         F.count_if(F.col("truth") == 1).alias("pos"),
         F.count_if(F.col("truth") == 0).alias("neg"),
     )
-    bounds = quantile_bounds(per_score, "score", n_chunks)
-    chunk = -range_chunk(F.col("score"), bounds)
     curve = running_before(
         per_score,
         order=[F.col("score").desc()],
-        chunk=chunk,
+        chunk=-probability_chunk(F.col("score")),
         values={"pos": F.col("pos"), "neg": F.col("neg")},
         group=["model"],
     ).withColumnRenamed("pos_before", "pos_above").withColumnRenamed("neg_before", "neg_above")

@@ -38,19 +38,19 @@ def kafka_topic_stream(
     return reader.load()
 
 
-def landed_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages landed as Parquet files in the topic-source layout, read as a stream."""
     return file_table_stream(spark, folder, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def file_table_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def file_table_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = 1) -> DataFrame:
     """A folder of Parquet files read as a stream of batches of at most
-    ``max_files_per_trigger`` files; with a checkpoint each file is delivered once."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(folder)
-    )
+    ``max_files_per_trigger`` files (no bound when None); with a checkpoint
+    each file is delivered once."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = RECORD_TOPIC) -> None:
