@@ -37,6 +37,11 @@ def undersample_majority(
     return records.filter(keep).withColumn("binary_label", L.binary_label("label", safe))
 
 
+def union_classes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Concatenate two class subsets by column name, keeping duplicates (UNION ALL)."""
+    return first.unionByName(second)
+
+
 def train_test_parts(
     records: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = DEFAULT_SEED, key: str = "record_id"
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from rarewatch.functions.features import scorable
 from rarewatch.operators import forest
 from rarewatch.operators.evaluation import binary_evaluation
 from rarewatch.operators.scoring import score, split_scorable, threat_probability, with_alerts
-from rarewatch.plans.common import frozen_model
+from rarewatch.plans.common import frozen_model, prefer_jit_sized_methods
 from rarewatch.session import run_folder
 from rarewatch.sources import tables
 from rarewatch.schema import SERVED_THRESHOLD
@@ -96,6 +96,19 @@ def evaluate_binary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_evaluation(scored, scorable="is_scorable")
 
 
+def evaluate_saved_model(spark: SparkSession, table_path: str, model_path: str) -> DataFrame:
+    """n_scored, n_unscorable, accuracy % and weighted F1 of any saved binary model
+    (frozen or trained) over a stored table; only scorable rows reach the model."""
+    model = forest.load_model(model_path)
+    prefer_jit_sized_methods(spark)
+    split = split_scorable(tables.read_parquet(spark, table_path))
+    n_unscorable = split.set_aside_count()
+    scored = score(model, split.scorable.withColumn("truth", L.binary_label()))
+    return binary_evaluation(scored).select(
+        "n_scored", F.lit(n_unscorable).cast("long").alias("n_unscorable"), "accuracy_pct", "f1"
+    )
+
+
 def frozen_model_roundtrip_at(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Save the model to ``model_path`` (replacing it), load it once, score the scorable rows."""
     forest.save_model(frozen_model(spark, data_dir), model_path)

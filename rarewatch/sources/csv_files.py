@@ -10,6 +10,7 @@ written files read back to the same strings.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rarewatch.schema import RECORD_COLUMNS, RECORD_SCHEMA
@@ -17,8 +18,21 @@ from rarewatch.schema import RECORD_COLUMNS, RECORD_SCHEMA
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
+def _missing_path(exc: AnalysisException, path: str) -> None:
+    if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        raise FileNotFoundError(f"input not found: {path}") from exc
+
+
 def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Headered CSV files under the fixed ten-column schema, bound by position."""
+    try:
+        return _read_records_csv(spark, path, multi_line)
+    except AnalysisException as exc:
+        _missing_path(exc, path)
+        raise
+
+
+def _read_records_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     return (
         spark.read.schema(RECORD_SCHEMA)
         .options(**_COMMON)
@@ -31,12 +45,16 @@ def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV files with column types inferred from the data (one extra pass)."""
-    return (
-        spark.read.options(**_COMMON)
-        .option("inferSchema", "true")
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
+    try:
+        return (
+            spark.read.options(**_COMMON)
+            .option("inferSchema", "true")
+            .option("recursiveFileLookup", "true")
+            .csv(path)
+        )
+    except AnalysisException as exc:
+        _missing_path(exc, path)
+        raise
 
 
 def write_records_csv(df: DataFrame, path: str, columns: list[str] = RECORD_COLUMNS) -> None:

@@ -91,3 +91,9 @@ def wait_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+
+
+def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Block until one of the running queries stops (or fails), as a fan-out job does."""
+    if queries:
+        spark.streams.awaitAnyTermination()

@@ -141,3 +141,11 @@ def test_multiclass_scores_laws(spark, sf0001):
     for r in out:
         assert sum(r.probability) == pytest.approx(1.0)
         assert r.predicted_label in labels
+
+
+def test_evaluate_saved_model_matches_frozen_evaluation(spark, sf0001, tmp_path):
+    model = forest.forest_from_tables(tables.forest_nodes(spark, sf0001), tables.scaler_stats(spark, sf0001))
+    forest.save_model(model, str(tmp_path / "frozen"))
+    by_path = plans_frozen.evaluate_saved_model(spark, tables.table_path(sf0001, "address_days"), str(tmp_path / "frozen"))
+    direct = plans_frozen.evaluate_binary_model(spark, sf0001)
+    assert by_path.collect() == direct.collect()
