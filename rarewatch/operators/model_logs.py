@@ -44,11 +44,10 @@ def model_kinds(logs: DataFrame) -> DataFrame:
 
 def labelled(logs: DataFrame, records: DataFrame, safe: str = SAFE_LABEL) -> DataFrame:
     """Deduplicated log rows with the record's label, address, truth and model kind."""
-    logs = deduplicated(logs)
-    rec = records.select("record_id", "address", "label")
     kinds = model_kinds(logs)
+    rec = records.select("record_id", "address", "label")
     return (
-        logs.join(rec, "record_id", "inner")
+        deduplicated(logs).join(rec, "record_id", "inner")
         .join(kinds, "model", "inner")
         .withColumn("truth", L.binary_label("label", safe))
     )
@@ -335,3 +334,15 @@ def model_leaderboard(prepared: DataFrame, threshold: float = SERVED_THRESHOLD)
         "alerts_at_served",
         F.when(F.col("threats") > 0, F.col("caught") / F.col("threats")).alias("recall_at_served"),
     )
+
+
+def daily_score_drift(logs: DataFrame, threshold: float = SERVED_THRESHOLD) -> DataFrame:
+    """Per binary model and UTC calendar day of scoring: rows, mean threat probability and
+    alert rate at the served threshold, over deduplicated rows with a probability."""
+    rows = deduplicated(logs).filter(F.size("probability") == 2)
+    p = F.col("probability")[1]
+    return rows.groupBy("model", F.to_date("scored_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(p).alias("mean_probability"),
+        (F.count_if(alerts(certainty(p), threshold)) / F.count(F.lit(1))).alias("alert_rate"),
+    )

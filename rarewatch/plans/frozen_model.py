@@ -88,6 +88,23 @@ def top_risky_addresses(spark: SparkSession, data_dir: str, k: int = 100) -> Dat
     )
 
 
+def family_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled threat family: scorable records, how many the saved model alerts on,
+    the alert rate and the mean threat probability. Shows which families the served
+    threshold misses."""
+    scored, _ = scored_alerts(spark, data_dir)
+    return (
+        scored.filter(L.names_threat("label"))
+        .groupBy("label")
+        .agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.count_if(F.col("is_alert")).alias("n_alerts"),
+            F.avg(threat_probability(scored)).alias("mean_probability"),
+        )
+        .select("label", "n_scored", "n_alerts", (F.col("n_alerts") / F.col("n_scored")).alias("alert_rate"), "mean_probability")
+    )
+
+
 def evaluate_binary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """n_scored, n_unscorable, accuracy_pct and weighted f1 over every scorable record."""
     model = frozen_model(spark, data_dir)
