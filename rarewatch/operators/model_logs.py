@@ -341,7 +341,8 @@ def daily_score_drift(logs: DataFrame, threshold: float = SERVED_THRESHOLD) -> D
     alert rate at the served threshold, over deduplicated rows with a probability."""
     rows = deduplicated(logs).filter(F.size("probability") == 2)
     p = F.col("probability")[1]
-    return rows.groupBy("model", F.to_date("scored_at").alias("day")).agg(
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / F.lit(86_400_000_000)).cast("int"))
+    return rows.groupBy("model", utc_day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(p).alias("mean_probability"),
         (F.count_if(alerts(certainty(p), threshold)) / F.count(F.lit(1))).alias("alert_rate"),

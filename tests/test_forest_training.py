@@ -149,3 +149,13 @@ def test_evaluate_saved_model_matches_frozen_evaluation(spark, sf0001, tmp_path)
     by_path = plans_frozen.evaluate_saved_model(spark, tables.table_path(sf0001, "address_days"), str(tmp_path / "frozen"))
     direct = plans_frozen.evaluate_binary_model(spark, sf0001)
     assert by_path.collect() == direct.collect()
+
+
+def test_forest_settings_are_explicit(spark):
+    forest_stage = training.binary_pipeline().getStages()[-1]
+    settings = {p.name: forest_stage.getOrDefault(p) for p in forest_stage.params if forest_stage.isSet(p)}
+    assert settings["numTrees"] == 100 and settings["maxDepth"] == 5 and settings["maxBins"] == 32
+    assert settings["impurity"] == "gini" and settings["featureSubsetStrategy"] == "sqrt"
+    assert settings["subsamplingRate"] == 1.0 and settings["bootstrap"] is True and settings["seed"] == 42
+    scaler = training.binary_pipeline().getStages()[1]
+    assert scaler.getWithMean() is False and scaler.getWithStd() is True

@@ -10,7 +10,7 @@ from rarewatch.operators import labels as L
 from rarewatch.operators.model_logs import weighted_f1_by_model, per_class_metrics
 from rarewatch.schema import ALERT_STATUS, KEYED_RECORD_SCHEMA, SAFE_STATUS
 
-# Label variants: exact safe, case variants, blanks, empty, null and a Cyrillic look-alike.
+# Label variants made up for the test: exact safe, case variants, blanks, empty, null and a Cyrillic look-alike.
 LABELS = ["white", "White", "", None, " white", "whіte", "familyX", "familyX "]
 
 
