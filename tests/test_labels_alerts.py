@@ -39,6 +39,16 @@ def test_class_partition_sides_agree_with_binary_label(spark):
     assert threat.join(safe, "record_id").count() == 0
 
 
+def test_union_of_sides_gives_back_every_record(spark):
+    from rarewatch.operators.sampling import union_classes
+
+    recs = L.with_binary_label(records(spark, LABELS))
+    threat, safe = L.class_partition(recs)
+    both = union_classes(threat, safe)
+    assert both.count() == len(LABELS) and both.exceptAll(recs).count() == 0
+    assert {r.binary_label for r in safe.collect()} == {0}
+
+
 def test_class_counts_and_ratio(spark):
     row = L.class_counts(records(spark, LABELS)).collect()[0]
     assert (row.n_threat, row.n_safe) == (7, 1)
