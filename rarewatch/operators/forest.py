@@ -6,8 +6,9 @@ the data, so the model is read once into the driver (after a size check) and
 *compiled*: each tree becomes a nested ``CASE WHEN`` on the scaled features
 that yields its leaf id, and leaf class shares are looked up from constant
 arrays. Scoring is then a plain projection: no Python worker, no join, no
-shuffle; it runs inside whole-stage codegen on every executor, and a record
-table of any size streams through it.
+shuffle; it runs as generated code on every executor, and a record table of
+any size streams through it. (The scoring jobs keep generated methods under
+the JIT's size limit; see ``plans.common``.)
 
 The two stages are ordinary ``pyspark.ml`` models, so they combine into a
 ``PipelineModel`` that saves and loads like any other Spark ML model.
@@ -173,8 +174,9 @@ def score_with_leaves(df: DataFrame, leaves: list[str], tables: list[list[list[f
 
     The leaf ids are one projection of nested CASE expressions; the next
     projection looks each leaf's class shares up in constant arrays and sums
-    them in tree order. The expressions are handed to Spark as SQL text, one
-    parse per tree, and evaluated in generated code.
+    them in tree order. The expressions are handed to Spark as SQL text (one
+    parse per tree instead of thousands of Column calls) and evaluated as
+    generated code.
     """
     n_trees = len(leaves)
     k = len(tables[0]) if tables else 2
