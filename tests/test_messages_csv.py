@@ -20,7 +20,7 @@ from rarewatch.sources.csv_files import read_records_csv
 # Payloads made up for the test: clean, dirty fields, broken text and non-objects.
 PAYLOADS = {
     0: '{"address": "a", "year": 2015, "day": 3, "length": 1, "weight": 0.5, "count": 1, "looped": 0, "neighbors": 2, "income": 10.0, "label": "white"}',
-    1: '{"address": "b", "year": 12.0, "day": "1", "length": 3000000000, "weight": NaN, "count": 1, "looped": 0, "neighbors": 2, "income": 10.0, "label": NaN}',
+    1: '{"address": "b", "year": 12.0, "day": "1", "length": 3000000000, "weight": NaN, "count": 1, "looped": NaN, "neighbors": 2, "income": 10.0, "label": NaN}',
     2: '{"address": "c", "year": 2015, "da',
     3: "junk",
     4: "",
@@ -43,7 +43,7 @@ def test_decode_is_permissive_field_by_field(spark):
     assert out[0].label == "white" and out[0].year == 2015
     b = out[1]
     assert (b.address, b.year, b.day, b.length) == ("b", None, None, None)
-    assert math.isnan(b.weight) and b.label == '"NaN"' and b["count"] == 1
+    assert math.isnan(b.weight) and b.label == '"NaN"' and b["count"] == 1 and b.looped is None
     for k in (2, 3, 4, 5, 6, 7, 9, 10):
         assert all(out[k][c] is None for c in RECORD_COLUMNS), k
     assert out[8].label is None and out[8].address == "d" and out[8].year == 2016
