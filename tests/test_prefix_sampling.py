@@ -29,6 +29,16 @@ def test_running_sum_and_max_match_brute_force(spark):
             best = v if best is None else max(best, v)
 
 
+def test_running_sum_with_a_null_group(spark):
+    rows = [(None if i % 2 else "g", i, 1) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    out = running_before(df, [F.col("o")], F.floor(F.col("o") / 7).cast("long"), {"v": F.col("v")}, "sum", ["g"])
+    got = sorted((r.g is None, r.o, r.v_before) for r in out.collect())
+    for is_null in (False, True):
+        seq = [b for n, _, b in got if n == is_null]
+        assert seq == list(range(30))
+
+
 def test_range_chunk_is_monotone(spark):
     df = spark.range(0, 1000).select((F.col("id") / 7.0).alias("x"))
     bounds = quantile_bounds(df, "x", 16)
