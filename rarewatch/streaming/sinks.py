@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -76,9 +78,30 @@ def running_aggregate(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Current value of every key: its row from the latest batch that changed it."""
-    log = spark.read.parquet(path)
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if schema is not None and ("PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
+            return None
+        raise
+
+
+def read_archive(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Rows committed to a Parquet archive; empty (with ``schema``) if no batch has run yet."""
+    df = _read_or_empty(spark, path, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
+def read_upsert_log(spark: SparkSession, path: str, keys: list[str], columns: list[str],
+                    schema: StructType | None = None) -> DataFrame:
+    """Current value of every key: its row from the latest batch that changed it.
+
+    Empty (with ``schema``) if no batch has written yet.
+    """
+    log = _read_or_empty(spark, path, schema)
+    if log is None:
+        return spark.createDataFrame([], schema).select(*columns)
     latest = F.max_by(F.struct(*[F.col(c) for c in columns if c not in keys]), F.col("batch_id"))
     return log.groupBy(*[F.col(k) for k in keys]).agg(latest.alias("_v")).select(
         *keys, *[F.col(f"_v.{c}").alias(c) for c in columns if c not in keys]

@@ -114,3 +114,13 @@ def test_replay_delivers_each_row_once_in_bounded_batches(spark, sf0001, tmp_pat
     got = spark.read.parquet(out)
     assert got.count() == recs.count()
     assert got.exceptAll(recs).count() == 0
+
+
+def test_readers_of_streams_that_never_ran_are_empty(spark, tmp_path):
+    from rarewatch.schema import RECORD_SCHEMA
+    from rarewatch.streaming.sinks import read_archive
+
+    assert read_archive(spark, str(tmp_path / "none"), RECORD_SCHEMA).count() == 0
+    empty = read_upsert_log(spark, str(tmp_path / "none2"), ["label"], ["label", "n"],
+                            spark.createDataFrame([], "label string, n long").schema)
+    assert empty.columns == ["label", "n"] and empty.count() == 0
