@@ -154,12 +154,16 @@ class FrozenForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return tables
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        feats = f"`{self.getOrDefault(self.featuresCol)}`"
+        feats = F.col(f"`{self.getOrDefault(self.featuresCol)}`")
         n_features = 1 + max(
             (n.feature for t in self.trees() for n in t.values() if not n.is_leaf and n.feature is not None), default=0
         )
-        x = [f"{feats}[{i}]" for i in range(n_features)]
-        return score_with_leaves(dataset, self.leaf_sql(x), self.leaf_share_tables())
+        # Features as plain double columns: each split then compares a column
+        # with a constant, which keeps the generated code small.
+        x = [f"_x_{i}" for i in range(n_features)]
+        unpacked = dataset.select("*", *[feats.getItem(i).alias(name) for i, name in enumerate(x)])
+        scored = score_with_leaves(unpacked, self.leaf_sql(x), self.leaf_share_tables())
+        return scored.drop(*x)
 
 
 def sql_double(v: float) -> str:
