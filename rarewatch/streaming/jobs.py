@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,10 +44,23 @@ def scored_messages(messages: DataFrame, model: PipelineModel, threshold: float
     return with_alerts(model.transform(good), threshold), bad
 
 
+def tolerant(model: PipelineModel) -> PipelineModel:
+    """A copy of ``model`` whose feature assemblers pass missing values through instead of failing.
+
+    Used where every message is scored and the output for unscorable ones is
+    discarded; the compiled frozen forest needs no change.
+    """
+    stages = [
+        st.copy({st.handleInvalid: "keep"}) if isinstance(st, VectorAssembler) else st for st in model.stages
+    ]
+    return PipelineModel(stages=stages)
+
+
 def all_messages_scored(messages: DataFrame, model: PipelineModel, threshold: float = SERVED_THRESHOLD) -> DataFrame:
-    """Every decoded message with ``is_scorable``; Certainty and is_alert are null/false when unscorable."""
+    """Every decoded message with ``is_scorable``; Certainty and Status are null and
+    is_alert false when unscorable (the model's output for those rows is discarded)."""
     rows = decode_messages(messages, keep=("partition", "offset", "timestamp")).withColumn("is_scorable", scorable())
-    scored = with_alerts(model.transform(rows), threshold)
+    scored = with_alerts(tolerant(model).transform(rows), threshold)
     return scored.select(
         "partition",
         "offset",

@@ -124,3 +124,13 @@ def test_readers_of_streams_that_never_ran_are_empty(spark, tmp_path):
     empty = read_upsert_log(spark, str(tmp_path / "none2"), ["label"], ["label", "n"],
                             spark.createDataFrame([], "label string, n long").schema)
     assert empty.columns == ["label", "n"] and empty.count() == 0
+
+
+def test_running_aggregates_work_with_a_trained_pipeline(spark, sf0001, tmp_path):
+    from rarewatch.operators.training import train_binary
+
+    trained = train_binary(tables.records(spark, sf0001), num_trees=5).model
+    rows = jobs.all_messages_scored(tables.messages(spark, sf0001), trained)
+    counts = rows.agg(F.count_if("is_scorable").alias("ok"), F.count_if(~F.col("is_scorable")).alias("bad")).first()
+    assert counts.ok > 0 and counts.bad > 0
+    assert rows.filter(~F.col("is_scorable") & F.col("Certainty").isNotNull()).count() == 0
