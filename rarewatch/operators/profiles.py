@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarewatch.functions import labels as L
+from rarewatch.functions.dates import day_key, key_day, key_year
 from rarewatch.functions.features import is_present
 from rarewatch.schema import DOUBLE_FEATURES, FEATURES, RECORD_COLUMNS, SAFE_LABEL
 
@@ -22,7 +23,7 @@ def _present_double(c: str):
 
 def address_activity_profile(records: DataFrame, safe: str = SAFE_LABEL) -> DataFrame:
     """Per exact address: rows, threat rows, first and last active (year, day), total income, labels."""
-    dated = F.when(F.col("year").isNotNull() & F.col("day").isNotNull(), F.struct("year", "day"))
+    dated = day_key()
     agg = (
         records.filter(F.col("address").isNotNull())
         .groupBy("address")
@@ -39,10 +40,10 @@ def address_activity_profile(records: DataFrame, safe: str = SAFE_LABEL) -> Data
         "address",
         "n_rows",
         "n_threat",
-        F.col("first.year").alias("first_year"),
-        F.col("first.day").alias("first_day"),
-        F.col("last.year").alias("last_year"),
-        F.col("last.day").alias("last_day"),
+        key_year(F.col("first")).alias("first_year"),
+        key_day(F.col("first")).alias("first_day"),
+        key_year(F.col("last")).alias("last_year"),
+        key_day(F.col("last")).alias("last_day"),
         "total_income",
         "n_labels",
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarewatch.functions import labels as L
+from rarewatch.functions.dates import day_key, key_day, key_year
 from rarewatch.functions.features import scorable
 from rarewatch.operators import forest
 from rarewatch.operators.evaluation import binary_evaluation
@@ -105,6 +106,40 @@ def family_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def address_first_seen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early the saved model warns about an address.
+
+    Per non-null address: the first (year, day) on which the saved binary
+    model alerts on one of its scorable records, the first (year, day) on which
+    one of its records carries a threat label, and ``lead_days``, the days from
+    the first alert to the first threat label (positive when the model warned
+    earlier; null when either is missing). Addresses with neither are left out.
+    One hash aggregation per address: (year, day) pairs are packed into an
+    exact decimal key.
+    """
+    model = frozen_model(spark, data_dir)
+    rec = tables.records(spark, data_dir).filter(F.col("address").isNotNull()).withColumn("is_scorable", scorable())
+    scored = with_alerts(score(model, rec))
+    alert_key = F.when(F.col("is_scorable") & F.col("is_alert"), day_key())
+    threat_key = F.when(L.names_threat("label"), day_key())
+    per_address = scored.groupBy("address").agg(
+        F.min(alert_key).alias("first_alert"), F.min(threat_key).alias("first_threat")
+    ).filter(F.col("first_alert").isNotNull() | F.col("first_threat").isNotNull())
+
+    def as_date(key: str):
+        year, day = key_year(F.col(key)), key_day(F.col(key))
+        return F.when(year.between(1, 9999), F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1))
+
+    return per_address.select(
+        "address",
+        key_year(F.col("first_alert")).alias("first_alert_year"),
+        key_day(F.col("first_alert")).alias("first_alert_day"),
+        key_year(F.col("first_threat")).alias("first_threat_year"),
+        key_day(F.col("first_threat")).alias("first_threat_day"),
+        F.datediff(as_date("first_threat"), as_date("first_alert")).alias("lead_days"),
+    )
+
+
 def evaluate_binary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """n_scored, n_unscorable, accuracy_pct and weighted f1 over every scorable record."""
     model = frozen_model(spark, data_dir)

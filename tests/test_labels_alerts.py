@@ -96,3 +96,14 @@ def test_weighted_f1_example(spark):
     assert f1.n_rows == 10 and f1.f1 == pytest.approx(0.72)
     per = {r["class"]: r for r in per_class_metrics(prepared).collect()}
     assert per["1"].f1 == pytest.approx(0.4)
+
+
+def test_day_key_orders_like_year_day_pairs(spark):
+    from rarewatch.functions.dates import day_key, key_day, key_year
+
+    pairs = [(2015, 1), (2015, 366), (2014, 366), (-5, 3), (-5, -2), (0, 0), (2**31 - 1, 2**31 - 1), (-(2**31), -(2**31)), (7, -(2**31))]
+    df = spark.createDataFrame(pairs, "year int, day int").select("year", "day", day_key().alias("k"))
+    rows = df.orderBy("k").collect()
+    assert [(r.year, r.day) for r in rows] == sorted(pairs)
+    back = df.select(key_year(F.col("k")).alias("y"), key_day(F.col("k")).alias("d")).collect()
+    assert sorted((r.y, r.d) for r in back) == sorted(pairs)
