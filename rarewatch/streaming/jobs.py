@@ -150,7 +150,11 @@ def alert_window_counts(messages: DataFrame, model: PipelineModel, window: str =
 
 
 def first_alert_per_address(messages: DataFrame, model: PipelineModel, threshold: float = SERVED_THRESHOLD) -> DataFrame:
-    """Per address, the earliest flagged message (by timestamp, partition, offset) and all its alert count."""
+    """Per address, the earliest flagged message (by timestamp, partition, offset) and its number of alerts.
+
+    The minimum over (timestamp, partition, offset) is a struct, which Spark aggregates by sorting; it is
+    still partially aggregated before the shuffle, so a hot address costs one row per task.
+    """
     s = all_messages_scored(messages, model, threshold).filter(F.col("is_alert") & F.col("address").isNotNull())
     first = F.min(F.struct("timestamp", "partition", "offset", "Certainty"))
     return s.groupBy("address").agg(first.alias("f"), F.count(F.lit(1)).alias("n_alerts")).select(
