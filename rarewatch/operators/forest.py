@@ -210,16 +210,21 @@ def score_with_leaves(df: DataFrame, leaves: list[str], tables: list[list[list[f
 
 # -- building the frozen model from its tables --------------------------------
 
-def forest_from_tables(nodes: DataFrame, scaler: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
-    """Reads the node and scaler tables (size-checked) into a two-stage model."""
-    scaler_rows = scaler.select("feature_index", "std").limit(MAX_SCALER_ROWS + 1).collect()
-    if len(scaler_rows) > MAX_SCALER_ROWS:
+def scaler_stds(scaler: DataFrame, n_features: int = len(FEATURES)) -> list[float]:
+    """Standard deviation per feature index from a (size-checked) scaler table."""
+    rows = scaler.select("feature_index", "std").limit(MAX_SCALER_ROWS + 1).collect()
+    if len(rows) > MAX_SCALER_ROWS:
         raise ValueError(f"scaler table has more than {MAX_SCALER_ROWS} rows")
-    std_by_index = {int(r.feature_index): float(r.std) for r in scaler_rows}
-    missing = [i for i in range(len(features)) if i not in std_by_index]
+    by_index = {int(r.feature_index): float(r.std) for r in rows}
+    missing = [i for i in range(n_features) if i not in by_index]
     if missing:
         raise ValueError(f"scaler table lacks feature indices {missing}")
-    stds = [std_by_index[i] for i in range(len(features))]
+    return [by_index[i] for i in range(n_features)]
+
+
+def forest_from_tables(nodes: DataFrame, scaler: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
+    """Reads the node and scaler tables (size-checked) into a two-stage model."""
+    stds = scaler_stds(scaler, len(features))
 
     node_rows = (
         nodes.select("tree_id", "node_id", "left_child", "right_child", "feature_index", "threshold", "class_counts")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarewatch.operators import profiles
+from rarewatch.operators.forest import scaler_stds
 from rarewatch.operators.scoring import assemble_features as assemble, split_scorable
 from rarewatch.sources import tables
 
@@ -22,7 +23,5 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorable rows divided by the stored scaler's standard deviations."""
-    stats = tables.scaler_stats(spark, data_dir).select("feature_index", "std").limit(1000).collect()
-    by_index = {int(r.feature_index): float(r.std) for r in stats}
-    stds = [by_index[i] for i in range(8)]
+    stds = scaler_stds(tables.scaler_stats(spark, data_dir))
     return profiles.scale_with_stats(split_scorable(tables.records(spark, data_dir)).scorable, stds)
