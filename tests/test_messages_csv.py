@@ -144,3 +144,11 @@ def test_export_reads_back_to_the_same_rows(spark, odd_dir, tmp_path):
     assert out.select(*norm).exceptAll(src.select(*norm)).count() == 0
     assert src.select(*norm).exceptAll(out.select(*norm)).count() == 0
     assert read_records_csv(spark, str(tmp_path / "csv"), multi_line=True).count() == src.count()
+
+
+def test_inferred_read_types_columns_from_the_data(spark, tmp_path):
+    # A made-up export whose columns are plainly integer, real and text.
+    write_csv(str(tmp_path / "in"), "a,n,x\nq,1,0.5\nr,2,1.5\n")
+    df = csv_jobs.read_inferred(spark, str(tmp_path / "in"))
+    types = dict(df.dtypes)
+    assert types["n"] == "int" and types["x"] == "double" and types["a"] == "string"

@@ -113,3 +113,24 @@ def test_mix_sample_positions_and_rows(spark, sf0001):
     rows = out.collect()
     assert sorted(r.position for r in rows) == list(range(len(rows)))
     assert out.drop("position").exceptAll(recs).count() == 0
+
+
+def test_mix_reports_a_missing_input(spark, tmp_path):
+    import pytest
+
+    from rarewatch.plans.sampling import mix_capped_sample_to
+
+    missing = str(tmp_path / "no_such_table.parquet")
+    with pytest.raises(FileNotFoundError, match="no_such_table"):
+        mix_capped_sample_to(spark, missing, str(tmp_path / "csv"))
+
+
+def test_mix_writes_a_headered_csv_in_position_order(spark, sf0001, tmp_path):
+    from rarewatch.plans.sampling import mix_capped_sample_to
+    from rarewatch.sources.csv_files import read_records_csv
+
+    out = mix_capped_sample_to(spark, tables.table_path(sf0001, "address_days"), str(tmp_path / "csv"), n=25)
+    written = read_records_csv(spark, str(tmp_path / "csv"), multi_line=True)
+    assert written.count() == out.count()
+    first_file = sorted(p for p in (tmp_path / "csv").iterdir() if p.name.startswith("part-"))[0]
+    assert first_file.read_text().splitlines()[0].startswith("address,year,day")
