@@ -116,7 +116,14 @@ def wait_all(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
 
 
-def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one of the running queries stops (or fails), as a fan-out job does."""
-    if queries:
-        spark.streams.awaitAnyTermination()
+def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Block until one of ``queries`` stops, as a fan-out job does; a failed query re-raises.
+
+    Watches only the given queries, so queries that stopped earlier in the
+    same session do not end the wait.
+    """
+    while queries and all(q.isActive for q in queries):
+        queries[0].awaitTermination(poll_seconds)
+    for q in queries:
+        if not q.isActive and q.exception() is not None:
+            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")

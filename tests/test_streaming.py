@@ -134,3 +134,20 @@ def test_running_aggregates_work_with_a_trained_pipeline(spark, sf0001, tmp_path
     counts = rows.agg(F.count_if("is_scorable").alias("ok"), F.count_if(~F.col("is_scorable")).alias("bad")).first()
     assert counts.ok > 0 and counts.bad > 0
     assert rows.filter(~F.col("is_scorable") & F.col("Certainty").isNotNull()).count() == 0
+
+
+def test_fan_out_waits_for_the_first_query_to_stop(spark, sf0001, tmp_path):
+    from rarewatch.streaming.sinks import run_until_any_stops
+
+    folder = str(tmp_path / "landing")
+    land(spark, sf0001, folder, [0, 1, 2])
+    queries = jobs.start_threat_archive(landed_topic_stream(spark, folder), str(tmp_path / "a"), str(tmp_path / "c"), ONCE)
+    run_until_any_stops(spark, queries)
+    assert any(not q.isActive for q in queries)
+    wait_all(queries)
+
+
+def test_tolerant_copy_leaves_the_compiled_forest_alone(model):
+    copy = jobs.tolerant(model)
+    assert [type(s) for s in copy.stages] == [type(s) for s in model.stages]
+    assert copy.stages[1] is model.stages[1]
