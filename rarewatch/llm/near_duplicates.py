@@ -10,11 +10,13 @@ steps that keep hot passages and large groups of copies cheap, without dropping
 3. The remaining values are ordered from rare to common, and only the first few of each class enter
    the inverted lists: as many as make sure that two linked classes meet in one list. A passage
    that thousands of documents quote is common, so it doesn't bring those documents together.
-4. In each list all members are compared with one hub, the class that shares most with others. That
+4. For what is left, full sets tell how many shingles a class shares with any other. That bounds its
+   similarity to a partner by the partner's size, and ends most classes that only share a passage.
+5. In each list all members are compared with one hub, the class that shares most with others. That
    joins a group of near copies in as many comparisons as it has members. Then only members of
    different components are left to compare; hubs go on until those pairs are few, and the last
    pairs are all compared.
-5. A pair is first judged by the sketch of its union, then by its full sets.
+6. A pair is first judged by the sketch of its union, then by its full sets.
 
 Step 2 and 3 use the number of common sketch values that a linked pair reaches but for a chance of
 about one in 100,000 (exactly, if both sets fit their sketches).
@@ -92,13 +94,27 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
     return ranked.where(F.col("place") <= F.col("n_shared") - least_common(F.col("held")) + 1).select("value", "node", "weight")
 
 
+def _with_reach(sets: DataFrame) -> DataFrame:
+    """(node, n, reach) of the classes that can have a link; reach is the largest set that may be similar to theirs.
+
+    With s shingles shared with others, a set of n is similar to one of m only if 100 * s >= SIMILAR_PCT * (n + m - s).
+    """
+    entries = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
+    held = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1").select("value")
+    shared = entries.join(held, "value").groupBy("node", "n").agg(F.count("*").alias("shared"))
+    reach = F.floor((100 + SIMILAR_PCT) * F.col("shared") / SIMILAR_PCT) - F.col("n")
+    return shared.select("node", "n", reach.alias("reach")).where(100 * F.col("reach") >= SIMILAR_PCT * F.col("n"))
+
+
 def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
     """Confirmed pairs of classes that connect all linked classes; None if there are none."""
     lists = stored(_inverted_lists(classes), "inverted-lists")
     wanted = stored(lists.select("node").distinct(), "candidates")
     sets = stored(with_shingles(docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi")).select(F.col("doc_id").alias("node"), "shingles"), "shingle-sets").distinct()
     classes = stored(classes.join(wanted, "node", "left_semi"), "candidate-classes")
-    lists = lists.withColumn("component", F.col("node"))
+    lists = lists.join(stored(_with_reach(sets), "reaches"), "node").withColumn("component", F.col("node"))
+    bounds = lists.groupBy("value").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+    lists = stored(lists.join(bounds, "value").where("reach >= least AND n <= most").drop("least", "most"), "inverted-lists")
     found = None
     while True:
         per_part = lists.groupBy("value", "component").agg(F.count("*").alias("n"))
@@ -110,8 +126,8 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
         lists = lists.join(open_lists.select("value"), "value", "left_semi")
         last = left.pairs <= PAIRS_PER_ENTRY * left.entries
         if last:
-            other = lists.select("value", F.col("node").alias("b"), F.col("component").alias("_other"))
-            pairs = lists.withColumnRenamed("node", "a").join(other, "value").where("component < _other")
+            other = lists.select("value", F.col("node").alias("b"), F.col("component").alias("_other"), F.col("n").alias("_n"), F.col("reach").alias("_reach"))
+            pairs = lists.withColumnRenamed("node", "a").join(other, "value").where("component < _other AND _n <= reach AND n <= _reach")
         else:
             hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "node", "component")).alias("hub"))
             lists = stored(lists.join(hubs, "value"), "hub-lists")
@@ -123,8 +139,8 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
             return found
         # All pairs of a hub within its list are judged now, so it leaves the list.
         parts = stored(components(found), "components").withColumnRenamed("component", "_part")
-        rest = lists.where("node != hub.node").select("value", "node", "weight")
-        rest = rest.join(parts, "node", "left").select("value", "node", "weight", F.coalesce("_part", "node").alias("component"))
+        rest = lists.where("node != hub.node").select("value", "node", "weight", "n", "reach")
+        rest = rest.join(parts, "node", "left").select("value", "node", "weight", "n", "reach", F.coalesce("_part", "node").alias("component"))
         lists = stored(rest, "inverted-lists")
 
 
