@@ -34,7 +34,7 @@ from rarewatch.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PCT = 75
 SKETCH_SIZE = 64
-# Compare all remaining pairs of the lists once they are at most this many per list entry.
+# Compare all remaining pairs of the lists once they are at most this many per entry of the first lists.
 PAIRS_PER_ENTRY = 4
 
 
@@ -115,16 +115,19 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
     lists = lists.join(stored(_with_reach(sets), "reaches"), "node").withColumn("component", F.col("node"))
     bounds = lists.groupBy("value").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
     lists = stored(lists.join(bounds, "value").where("reach >= least AND n <= most").drop("least", "most"), "inverted-lists")
-    found = None
+    found, budget = None, PAIRS_PER_ENTRY * lists.count()
     while True:
-        per_part = lists.groupBy("value", "component").agg(F.count("*").alias("n"))
-        per_list = per_part.groupBy("value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"), F.count("*").alias("parts")).where("parts > 1")
-        open_lists = stored(per_list, "open-lists")
+        per_part = lists.groupBy("value", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        per_list = per_part.groupBy("value").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"), F.count("*").alias("parts"), F.bit_xor("members").alias("members")
+        ).where("parts > 1")
+        # Every shingle of a shared passage has the same members; one of these lists is enough.
+        open_lists = stored(per_list.groupBy("n", "own", "members").agg(F.min("value").alias("value")), "open-lists")
         left = open_lists.agg(F.sum("n").alias("entries"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2).alias("pairs")).first()
         if not left.entries:
             return found
         lists = lists.join(open_lists.select("value"), "value", "left_semi")
-        last = left.pairs <= PAIRS_PER_ENTRY * left.entries
+        last = left.pairs <= budget
         if last:
             other = lists.select("value", F.col("node").alias("b"), F.col("component").alias("_other"), F.col("n").alias("_n"), F.col("reach").alias("_reach"))
             pairs = lists.withColumnRenamed("node", "a").join(other, "value").where("component < _other AND _n <= reach AND n <= _reach")
