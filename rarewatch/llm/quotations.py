@@ -60,7 +60,7 @@ def _threads(answers: DataFrame) -> DataFrame:
     state = stored(answers.select("conversation", "position", F.coalesce("parent", "position").alias("thread"), F.col("parent").isNotNull().cast("long").alias("depth")), "threads")
     while True:
         above = state.select("conversation", F.col("position").alias("thread"), F.col("thread").alias("_thread"), F.col("depth").alias("_depth"))
-        further = state.join(above, ["conversation", "thread"]).select("conversation", "position", F.col("_thread").alias("thread"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_depth"))
+        further = state.drop("_depth").join(above, ["conversation", "thread"]).select("conversation", "position", F.col("_thread").alias("thread"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_depth"))
         state = stored(further, "threads")
         if not state.where("_depth > 0").limit(1).count():
             return state.drop("_depth")
