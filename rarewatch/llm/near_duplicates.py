@@ -34,7 +34,8 @@ from rarewatch.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PCT = 75
 SKETCH_SIZE = 64
-# Compare all remaining pairs of the lists once they are at most this many per entry of the first lists.
+# Compare all remaining pairs of the lists once they are at most this many per entry of the first lists. Each round of
+# hubs allows four times as many, since what the first hubs don't join is rarely joined by later ones.
 PAIRS_PER_ENTRY = 4
 
 
@@ -128,6 +129,7 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
             return found
         lists = lists.join(open_lists.select("value"), "value", "left_semi")
         last = left.pairs <= budget
+        budget *= 4
         if last:
             other = lists.select("value", F.col("node").alias("b"), F.col("component").alias("_other"), F.col("n").alias("_n"), F.col("reach").alias("_reach"))
             pairs = lists.withColumnRenamed("node", "a").join(other, "value").where("component < _other AND _n <= reach AND n <= _reach")
