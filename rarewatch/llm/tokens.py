@@ -16,8 +16,8 @@ import numpy as np
 
 # White space in front of a word stays with it. Control characters 1C-1F aren't white space to the tokenizers.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# A task remembers the ids of chunks up to this many characters, about 150 MB with their ids.
-REMEMBERED_CHARS = 4_000_000
+# A task remembers the ids of chunks up to this many characters, about 350 MB with their ids.
+REMEMBERED_CHARS = 12_000_000
 
 # By control byte: which of the four bytes of each of its four ids are stored.
 STORED_BYTES = np.array([[[k <= (c >> 2 * i & 3) for k in range(4)] for i in range(4)] for c in range(256)])
