@@ -80,7 +80,11 @@ class SecretNetwork:
         return np.concatenate(out) if out else np.zeros(0)
 
     def fit(self, rows: list[np.ndarray], labels: np.ndarray, recall: float, epochs: int = 8, rate: float = 0.01) -> None:
-        """Trains on four fifths of the rows and sets the threshold on the rest."""
+        """Trains on four fifths of the rows and sets the threshold on the rest.
+
+        Every row counts twice, once without its surroundings, so they can't decide alone.
+        """
+        rows, labels = [*rows, *(np.where(x >= 128, x, 0) for x in rows)], np.concatenate([labels, labels])
         rng = np.random.default_rng(5)
         order = rng.permutation(len(rows))
         held, train = order[: len(rows) // 5], order[len(rows) // 5 :]
@@ -112,8 +116,7 @@ class SecretNetwork:
 def labelled_findings(docs: DataFrame, sample_docs: int, text: str = "text") -> DataFrame:
     """(symbols, is_secret) from about sample_docs random documents: what the rules find, and the runs they leave.
 
-    The words in front of a rule's finding are left out every second time, so the network also learns
-    what a secret looks like without its name.
+    The name in front of a secret is left out: the network only has to judge runs that no rule names.
     """
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,8 +125,8 @@ def labelled_findings(docs: DataFrame, sample_docs: int, text: str = "text") ->
                 spans = rule_spans(body)
                 for start, kind, end in spans:
                     value = start if kind else max(body.rfind(c, start, end) for c in ":= \"'") + 1
-                    bare = (start + end) % 2 == 0
-                    rows.append((symbols(body[value:] if bare else body, 0 if bare else value, end - value if bare else end).tolist(), True))
+                    near = body[max(0, start - AROUND) : start]
+                    rows.append((symbols(near + body[value : end + AROUND], len(near), len(near) + end - value).tolist(), True))
                 rows += [(symbols(body, *run).tolist(), False) for run in candidates(body, spans)]
             yield pd.DataFrame(rows, columns=["symbols", "is_secret"])
 
