@@ -33,7 +33,7 @@ def decode(value: str | Column = "value") -> Column:
 def is_blank(value: str | Column = "value") -> Column:
     """Null payload, or text of white space only."""
     text = payload_text(value)
-    return text.isNull() | F.regexp_like(text, F.lit(r"^\s*$"))
+    return text.isNull() | F.regexp_like(text, F.lit(r"(?U)^\s*$"))
 
 
 def is_not_object(value: str | Column = "value") -> Column:

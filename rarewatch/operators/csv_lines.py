@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from rarewatch.schema import RECORD_FIELDS
 
-# One cell with the comma before it: a quoted cell ("" is an escaped quote)
+# One cell with the comma before it (a line gets one in front of its first cell): a quoted cell ("" is an escaped quote)
 # or an unquoted run without commas. Possessive quantifiers keep matching
 # linear in the line length.
-_CELL = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _INT = r"^-?[0-9]+$"
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -47,7 +47,7 @@ def line_cells(lines: DataFrame) -> DataFrame:
     return (
         lines.filter(F.col("line_no") > 1)
         .select("file", "line_no", "line", text.alias("text"))
-        .withColumn("cells", F.regexp_extract_all(F.col("text"), F.lit(_CELL), 1))
+        .withColumn("cells", F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_CELL), 1))
     )
 
 

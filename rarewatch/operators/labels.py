@@ -101,7 +101,7 @@ def index_labels(records: DataFrame) -> DataFrame:
 
 def fold_label(label: str = "label"):
     """Trimmed (any edge white space) and lower-cased; look-alike letters stay apart."""
-    return F.lower(F.regexp_replace(F.col(label), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(F.col(label), r"(?U)^\s+|\s+$", ""))
 
 
 def label_hygiene_report(records: DataFrame, safe: str = SAFE_LABEL) -> DataFrame:

@@ -279,11 +279,11 @@ def pr_auc(prepared: DataFrame) -> DataFrame:
     curve = score_curve(prepared)
     tp = F.col("pos_above") + F.col("pos")
     fp = F.col("neg_above") + F.col("neg")
-    recall = tp / F.col("P")
+    recall = F.try_divide(tp, F.col("P"))
     precision = tp / (tp + fp)
     prev_tp = F.col("pos_above")
     prev_all = F.col("pos_above") + F.col("neg_above")
-    prev_recall = prev_tp / F.col("P")
+    prev_recall = F.try_divide(prev_tp, F.col("P"))
     prev_precision = F.when(prev_all > 0, prev_tp / prev_all).otherwise(precision)
     term = (recall - prev_recall) * (precision + prev_precision) / F.lit(2.0)
     return curve.groupBy("model").agg(

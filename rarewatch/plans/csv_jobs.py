@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rarewatch.operators.csv_lines import csv_rejects
 from rarewatch.schema import RECORD_COLUMNS
@@ -11,10 +12,17 @@ from rarewatch.sources import tables
 from rarewatch.sources.csv_files import read_csv_inferred, read_records_csv, write_records_csv
 
 
-def ingest_csv(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+def ingest_csv(spark: SparkSession, csv_path: str, table_path: str, with_record_id: bool = False) -> DataFrame:
     """Load headered CSV files under the fixed schema (by position) and replace the
-    typed Parquet table at ``table_path``; returns the stored table."""
-    tables.write_parquet(read_records_csv(spark, csv_path), table_path)
+    typed Parquet table at ``table_path``; returns the stored table.
+
+    with_record_id adds the unique row key that sampling and training need; it is
+    written with the rows, so it stays the same for every later read.
+    """
+    records = read_records_csv(spark, csv_path)
+    if with_record_id:
+        records = records.select(F.monotonically_increasing_id().alias("record_id"), "*")
+    tables.write_parquet(records, table_path)
     return spark.read.parquet(table_path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarewatch.operators import sampling as ops
+from rarewatch.plans.csv_jobs import ingest_csv
 from rarewatch.schema import DEFAULT_SEED, KEYED_RECORD_SCHEMA
 from rarewatch.session import checkpoint_root, run_folder
 from rarewatch.sources import tables
@@ -44,6 +45,13 @@ def mix_capped_sample_to(spark: SparkSession, input_path: str, csv_path: str, n:
     return mixed
 
 
+def mix_csv_sample_to(spark: SparkSession, input_path: str, csv_path: str, n: int = 50_000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """As mix_capped_sample_to, from headered CSV files; their rows get a key in a stored copy first."""
+    keyed = f"{run_folder(spark, 'mix_csv_sample')}/records"
+    ingest_csv(spark, input_path, keyed, with_record_id=True)
+    return mix_capped_sample_to(spark, keyed, csv_path, n, seed)
+
+
 def mix_capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_capped_sample_to(spark, tables.table_path(data_dir, "address_days"),
                                 f"{run_folder(spark, 'mix_capped_sample')}/csv")

@@ -117,7 +117,7 @@ def wait_all(queries: list[StreamingQuery]) -> None:
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
-    """Block until one of ``queries`` stops, as a fan-out job does; a failed query re-raises.
+    """Block until one of ``queries`` stops, then stop the others, as a fan-out job does; a failed query re-raises.
 
     Watches only the given queries, so queries that stopped earlier in the
     same session do not end the wait.
@@ -125,5 +125,8 @@ def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], poll
     while queries and all(q.isActive for q in queries):
         queries[0].awaitTermination(poll_seconds)
     for q in queries:
-        if not q.isActive and q.exception() is not None:
+        if q.isActive:
+            q.stop()
+    for q in queries:
+        if q.exception() is not None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
