@@ -87,13 +87,15 @@ def test_secrets_by_rule_and_network(spark):
     # All credentials here are invented.
     rng = random.Random(4)
     secret = lambda: "".join(rng.choices("ABCDEFGHJKabcdefghjk0123456789", k=32))
+    word = lambda: "".join(rng.choices("aeiouhrstnw", k=rng.randrange(2, 8)))
+    around = lambda x: f"{word()} {word()} {x} {word()} {word()}"
     texts = ['Password = "hunter22" and é token: abc', "key AKIA" + "Q7" * 10, "sum " + "0a" * 12, None, ""]
-    texts += [f"set api_key={secret()} now" for _ in range(300)] + [f"see page-number-{i}-of-the-long-report here" for i in range(300)]
+    texts += [around(f"api_key={secret()}") for _ in range(600)] + [around(f"page-number-{i}-of-the-long-report") for i in range(600)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     network = secrets.train_network(secrets.labelled_findings(docs, 10_000))
     got = {r.doc_id: r for r in secrets.find_secrets(docs, network).collect()}
     assert [got[i].rule_spans for i in range(5)] == ["assign:0:20", "access:4:28", "hex:4:28", "", ""]
-    new = spark.createDataFrame([(i, f"it was {secret()} then") for i in range(100)] + [(100 + i, f"see page-number-{i + 500}-of-the-long-report here") for i in range(100)], docs.schema)
+    new = spark.createDataFrame([(i, around(secret())) for i in range(100)] + [(100 + i, around(f"page-number-{i + 700}-of-the-long-report")) for i in range(100)], docs.schema)
     found = {r.doc_id for r in secrets.find_secrets(new, network).where("n_learned > 0").collect()}
     assert len([i for i in found if i < 100]) >= 80 and len([i for i in found if i >= 100]) <= 10
     assert secrets.redact_secrets(docs, network).where("doc_id = 0").first().text == "[secret]\" and é token: abc"
