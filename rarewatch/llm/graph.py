@@ -11,29 +11,20 @@ from rarewatch.llm.common import stored
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); component is its smallest node.
 
-    Alternates two steps until nothing changes. First each node hands its smallest neighbour to its
-    larger ones, then to its smaller ones. Every step is one grouped minimum and one join, however
-    large a component is; the number of steps grows with the logarithm of the longest path.
+    Alternates two steps until every component is a star around its smallest node. First each node
+    hands its smallest neighbour to its larger ones, then to its smaller ones. Every step is one grouped
+    minimum and one join, however large a component is; the number of steps grows with the logarithm
+    of the longest path.
     """
-    def fold(edges: DataFrame, larger: bool) -> DataFrame:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        met = both.join(least, "a")
-        linked = met.where("b > a" if larger else "b <= a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        if not larger:
-            linked = linked.unionByName(least.select("a", F.col("m").alias("b")))
-        return linked.where("a != b").distinct()
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
-
-    edges = edges.select("a", "b").where("a != b").distinct()
-    before = None
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
     while True:
-        edges = stored(fold(fold(edges, True), False), "components")
-        now = state(edges)
-        if now == before:
-            break
-        before = now
-    pairs = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-    return pairs.unionByName(pairs.select(F.col("component").alias("node"), "component")).distinct()
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ends = both.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+        ends = stored(ends.select("*", F.least("a", "low").alias("m")), "neighbours")
+        # In a star, the nodes with a smaller neighbour have no other.
+        if not ends.where("low < a AND low < high").limit(1).count():
+            return ends.select(F.col("a").alias("node"), F.col("m").alias("component"))
+        handed = both.where("b > a").join(ends.select("a", "m"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = handed.groupBy("a").agg(F.min("b").alias("m"))
+        down = handed.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(down.unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct(), "components")

@@ -34,9 +34,9 @@ from rarewatch.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PCT = 75
 SKETCH_SIZE = 64
-# Compare all remaining pairs of the lists once they are at most this many per entry of the first lists. Each round of
-# hubs allows four times as many, since what the first hubs don't join is rarely joined by later ones.
-PAIRS_PER_ENTRY = 4
+# Compare all remaining pairs of the lists once they are at most this many per entry of the first lists. A round of hubs
+# allows more by this factor, since what the first hubs don't join is rarely joined by later ones.
+PAIRS_PER_ENTRY, MORE_PAIRS = 4, 32
 
 
 def with_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -107,6 +107,19 @@ def _with_reach(sets: DataFrame) -> DataFrame:
     return shared.select("node", "n", reach.alias("reach")).where(100 * F.col("reach") >= SIMILAR_PCT * F.col("n"))
 
 
+def _pairs_between_components(lists: DataFrame) -> DataFrame:
+    """The pairs (a, b) of different components that share a list and may be similar by their sizes.
+
+    A pair that shares several lists comes from the one of smallest value only, so near copies with
+    hundreds of lists in common don't multiply it.
+    """
+    lists = lists.withColumn("values", F.collect_list("value").over(Window.partitionBy("node")))
+    a, b = lists.alias("a"), lists.alias("b")
+    fit = "a.value = b.value AND a.component < b.component AND a.n <= b.reach AND b.n <= a.reach"
+    once = F.array_min(F.array_intersect("a.values", "b.values")) == F.col("a.value")
+    return a.join(b, F.expr(fit) & once).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+
+
 def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
     """Confirmed pairs of classes that connect all linked classes; None if there are none."""
     lists = stored(_inverted_lists(classes), "inverted-lists")
@@ -128,24 +141,20 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
         if not left.entries:
             return found
         lists = lists.join(open_lists.select("value"), "value", "left_semi")
-        last = left.pairs <= budget
-        budget *= 4
-        if last:
-            other = lists.select("value", F.col("node").alias("b"), F.col("component").alias("_other"), F.col("n").alias("_n"), F.col("reach").alias("_reach"))
-            pairs = lists.withColumnRenamed("node", "a").join(other, "value").where("component < _other AND _n <= reach AND n <= _reach")
-        else:
-            hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "node", "component")).alias("hub"))
-            lists = stored(lists.join(hubs, "value"), "hub-lists")
-            pairs = lists.where("component != hub.component").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = stored(_confirmed(pairs, classes, sets), "links")
-        found = links if found is None else found.unionByName(links)
-        if last:
-            return found
+        if left.pairs <= budget:
+            links = _confirmed(_pairs_between_components(lists), classes, sets)
+            return links if found is None else found.unionByName(links)
+        budget *= MORE_PAIRS
+        hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "node", "component")).alias("hub"))
+        lists = stored(lists.join(hubs, "value"), "hub-lists")
+        pairs = lists.where("component != hub.component").select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
+        links = _confirmed(pairs, classes, sets)
+        parts = components(links if found is None else found.unionByName(links))
+        # A component is as well described by links to its smallest node.
+        found = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
         # All pairs of a hub within its list are judged now, so it leaves the list.
-        parts = stored(components(found), "components").withColumnRenamed("component", "_part")
         rest = lists.where("node != hub.node").select("value", "node", "weight", "n", "reach")
-        rest = rest.join(parts, "node", "left").select("value", "node", "weight", "n", "reach", F.coalesce("_part", "node").alias("component"))
+        rest = rest.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
         lists = stored(rest, "inverted-lists")
 
 
@@ -162,18 +171,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = stored(with_shingles(docs).select("doc_id", *digest, F.slice("shingles", 1, SKETCH_SIZE).alias("sketch")), "sketches")
     same = ["n_shingles", "h1", "h2"]
     # An empty set is linked with nothing: each such row is a class of its own.
-    groups = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
+    groups = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"))
     groups = stored(groups, "equal-sets")
-    heads = rows.join(groups.select(*same, "node").where("node IS NOT NULL"), [*[rows[c] == groups[c] for c in same], rows["doc_id"] == groups["node"]], "left_semi")
-    classes = stored(heads.select(F.col("doc_id").alias("node"), "n_shingles", "sketch").distinct(), "classes")
+    classes = groups.where("node IS NOT NULL").select("node", "n_shingles", "sketch")
     links = _links(classes, docs)
     # Rows of one doc_id with different texts are linked by that id.
-    versions = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").join(groups, same).where("doc_id != node")
+    versions = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").join(groups.drop("sketch"), same).where("doc_id != node")
     repeated = rows.groupBy("doc_id").agg(F.count_distinct("h1").alias("texts")).where("texts > 1")
     by_id = versions.join(repeated, "doc_id", "left_semi").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     edges = by_id if links is None else links.unionByName(by_id)
-    parts = stored(components(stored(edges, "edges")), "components")
-    placed = rows.select("doc_id", *same).join(groups, same, "left").withColumn("node", F.coalesce("node", "doc_id"))
+    parts = components(stored(edges, "edges"))
+    placed = rows.select("doc_id", *same).join(groups.drop("sketch"), same, "left").withColumn("node", F.coalesce("node", "doc_id"))
     placed = placed.join(parts, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
     return placed.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
