@@ -14,8 +14,9 @@ steps that keep hot passages and large groups of copies cheap, without dropping
    similarity to a partner by the partner's size, and ends most classes that only share a passage.
 5. In each list all members are compared with one hub, the class that shares most with others. That
    joins a group of near copies in as many comparisons as it has members. Then only members of
-   different components are left to compare; hubs go on until those pairs are few, and the last
-   pairs are all compared.
+   different components are left to compare; hubs go on until those pairs are few. What a class has
+   in common with a large component as a whole then ends most of its pairs with the members, and the
+   pairs left are all compared.
 6. A pair is first judged by the sketch of its union, then by its full sets.
 
 Step 2 and 3 use the number of common sketch values that a linked pair reaches but for a chance of
@@ -37,6 +38,8 @@ SKETCH_SIZE = 64
 # Compare all remaining pairs of the lists once they are at most this many per entry of the first lists. A round of hubs
 # allows more by this factor, since what the first hubs don't join is rarely joined by later ones.
 PAIRS_PER_ENTRY, MORE_PAIRS = 4, 32
+# Members that make a component large enough to be compared with as a whole.
+CROWD = 8
 
 
 def with_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -95,6 +98,11 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
     return ranked.where(F.col("place") <= F.col("n_shared") - least_common(F.col("held")) + 1).select("value", "node", "weight")
 
 
+def _reach(shared: Column, n: Column) -> Column:
+    """Size of the largest set that may be similar to one of n, if they have at most so many shingles in common."""
+    return F.floor((100 + SIMILAR_PCT) * shared / SIMILAR_PCT) - n
+
+
 def _with_reach(sets: DataFrame) -> DataFrame:
     """(node, n, reach) of the classes that can have a link; reach is the largest set that may be similar to theirs.
 
@@ -103,12 +111,28 @@ def _with_reach(sets: DataFrame) -> DataFrame:
     entries = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
     held = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1").select("value")
     shared = entries.join(held, "value").groupBy("node", "n").agg(F.count("*").alias("shared"))
-    reach = F.floor((100 + SIMILAR_PCT) * F.col("shared") / SIMILAR_PCT) - F.col("n")
-    return shared.select("node", "n", reach.alias("reach")).where(100 * F.col("reach") >= SIMILAR_PCT * F.col("n"))
+    return shared.select("node", "n", _reach(F.col("shared"), F.col("n")).alias("reach")).where(100 * F.col("reach") >= SIMILAR_PCT * F.col("n"))
+
+
+def _crowd_reaches(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, reaches): by large component that a class shares a list with, its reach into that component.
+
+    The shingles that it has in common with all members together bound what it has in common with any of
+    them. One count thus ends the comparison of a class with a whole group of near copies.
+    """
+    members = stored(lists.select("component", "node").distinct(), "members")
+    crowds = members.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") >= CROWD).select("component")
+    crowded = members.join(crowds, "component", "left_semi")
+    places = lists.join(crowds, "component", "left_semi").select("value", F.col("component").alias("crowd")).distinct()
+    near = lists.join(places, "value").where("component != crowd").select("node", "crowd").distinct()
+    held = crowded.join(sets, "node").select(F.col("component").alias("crowd"), F.explode("shingles").alias("value")).distinct()
+    own = near.join(sets, "node").select("node", "crowd", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
+    common = own.join(held, ["crowd", "value"]).groupBy("node", "crowd").agg(F.count("*").alias("shared"), F.min("n").alias("n"))
+    return common.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("crowd", _reach(F.col("shared"), F.col("n"))))).alias("reaches"))
 
 
 def _pairs_between_components(lists: DataFrame) -> DataFrame:
-    """The pairs (a, b) of different components that share a list and may be similar by their sizes.
+    """The pairs (a, b) of different components that share a list and may be similar by their sizes and reaches.
 
     A pair that shares several lists comes from the one of smallest value only, so near copies with
     hundreds of lists in common don't multiply it.
@@ -116,6 +140,8 @@ def _pairs_between_components(lists: DataFrame) -> DataFrame:
     lists = lists.withColumn("values", F.collect_list("value").over(Window.partitionBy("node")))
     a, b = lists.alias("a"), lists.alias("b")
     fit = "a.value = b.value AND a.component < b.component AND a.n <= b.reach AND b.n <= a.reach"
+    if "reaches" in lists.columns:
+        fit += " AND a.n <= coalesce(b.reaches[a.component], b.reach) AND b.n <= coalesce(a.reaches[b.component], a.reach)"
     once = F.array_min(F.array_intersect("a.values", "b.values")) == F.col("a.value")
     return a.join(b, F.expr(fit) & once).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
@@ -124,7 +150,7 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
     """Confirmed pairs of classes that connect all linked classes; None if there are none."""
     lists = stored(_inverted_lists(classes), "inverted-lists")
     wanted = stored(lists.select("node").distinct(), "candidates")
-    sets = stored(with_shingles(docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi")).select(F.col("doc_id").alias("node"), "shingles"), "shingle-sets").distinct()
+    sets = stored(with_shingles(docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi")).select(F.col("doc_id").alias("node"), "shingles").distinct(), "shingle-sets")
     classes = stored(classes.join(wanted, "node", "left_semi"), "candidate-classes")
     lists = lists.join(stored(_with_reach(sets), "reaches"), "node").withColumn("component", F.col("node"))
     bounds = lists.groupBy("value").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
@@ -142,6 +168,9 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
             return found
         lists = lists.join(open_lists.select("value"), "value", "left_semi")
         if left.pairs <= budget:
+            if found is not None:
+                lists = stored(lists, "last-lists")
+                lists = lists.join(stored(_crowd_reaches(lists, sets), "crowd-reaches"), "node", "left")
             links = _confirmed(_pairs_between_components(lists), classes, sets)
             return links if found is None else found.unionByName(links)
         budget *= MORE_PAIRS

@@ -57,6 +57,14 @@ def test_groups_match_brute_force(spark):
     assert {(r.doc_id, r.n_shingles) for r in got} == sizes
 
 
+def test_groups_after_a_round_of_hubs_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_ENTRY", 1e-6)
+    monkeypatch.setattr(near_duplicates, "MORE_PAIRS", 1e12)
+    rows = [r for r in made_up_texts() if r[1]]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_force(rows)
+
+
 def test_empty_table_and_missing_ids(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, "a b c d e f", ""), (7, "a b c d e f", ""), (None, "other words", "")]
