@@ -37,13 +37,16 @@ def is_blank(value: str | Column = "value") -> Column:
 
 
 def is_not_object(value: str | Column = "value") -> Column:
-    """True when the text does not parse as one JSON object (bare NaN allowed as a value).
+    """True when the text does not parse as one complete JSON object (bare NaN allowed as a value).
 
-    Parses with an empty schema whose only field catches malformed records:
-    junk, truncated text, arrays, scalars and ``null`` land there.
+    The parser stops where its outermost value ends, so the text is parsed inside an array and inside
+    an object. Whatever follows the first object breaks at least one of the two.
     """
-    probe = F.from_json(payload_text(value), _PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_not_object"})
-    return probe.isNull() | probe["_not_object"].isNotNull()
+    text = payload_text(value)
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_PROBE_SCHEMA}>")
+    member = F.from_json(F.concat(F.lit('{"_value":'), text, F.lit("}")), _PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_not_object"})
+    one_object = (F.size(element) == 1) & F.get(element, F.lit(0)).isNotNull() & member["_not_object"].isNull()
+    return ~F.coalesce(one_object & F.regexp_like(text, F.lit(r"^\s*\{")), F.lit(False))
 
 
 def encode(columns: list[str] = RECORD_COLUMNS) -> Column:

@@ -215,15 +215,20 @@ def score_histogram(prepared: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def probability_chunk(score: F.Column, n_chunks: int = 4096) -> F.Column:
-    """Chunk id that grows with a probability in Spark's ordering: equal-width
-    bins over [0, 1], scores below 0 in the first, above 1 in the last, NaN after all."""
-    binned = F.floor(score * F.lit(float(n_chunks))).cast("long")
+def probability_chunk(score: F.Column, per_halving: int = 256, halvings: int = 40) -> F.Column:
+    """Chunk id that grows with a probability in Spark's ordering.
+
+    The bins narrow towards 0 and 1, with ``per_halving`` bins for each halving of the distance, so
+    the crowded scores of a skewed class spread over many chunks. Scores outside [0, 1] fall into the
+    outermost bins, NaN after all.
+    """
+    side = per_halving * halvings
+    # log2 is null from 0 downwards, and least skips nulls.
+    bins_out = lambda distance: F.least(F.lit(side), F.floor(-F.log2(distance) * F.lit(float(per_halving))))
     return (
-        F.when(F.isnan(score), F.lit(n_chunks))
-        .when(score >= F.lit(1.0), F.lit(n_chunks - 1))
-        .when(score < F.lit(0.0), F.lit(0))
-        .otherwise(binned)
+        F.when(F.isnan(score), F.lit(2 * side + 1))
+        .when(score <= F.lit(0.5), F.lit(side) - bins_out(score))
+        .otherwise(F.lit(side) + bins_out(F.lit(1.0) - score))
         .cast("long")
     )
 

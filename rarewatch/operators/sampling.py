@@ -131,11 +131,12 @@ def capped_class_sample_sized(
     candidates = keyed.filter(keep)
     n_candidates = sum(sum(v for lv, v in by_side[s].items() if lv >= cuts[s]) for s in cuts)
     bits = chunk_bits(n_candidates)
-    min_level = min(cuts.values())
+    # Each side's kept keys fill a range of their own, which is cut evenly.
+    chunk = F.coalesce(*[F.when(F.col("side") == F.lit(s), hash_chunk(F.col("_key"), KEY_BITS - lvl, bits)) for s, lvl in cuts.items()])
     ranked = running_before(
         candidates,
         order=[F.col("_key"), F.col(key)],
-        chunk=hash_chunk(F.col("_key"), KEY_BITS - min_level, bits),
+        chunk=chunk,
         values={"_n": F.lit(1)},
         group=["side"],
     )

@@ -10,6 +10,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rarewatch.functions.messages import is_not_object
 from rarewatch.operators import messages as M
 from rarewatch.operators.csv_lines import csv_rejects
 from rarewatch.plans import csv_jobs
@@ -62,6 +63,14 @@ def test_quarantine_reasons_and_partition_law(spark):
     assert good.count() + bad.count() == msgs.count()
 
 
+def test_only_one_complete_object_counts_as_an_object(spark):
+    good = ["{}", ' {"year": 2015}\n', '{"label": NaN, "x": [1, {"y": "]}"}]}']
+    # Payloads damaged on purpose.
+    bad = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}}', '{"a":1}] }', '{"a":1', "[1]", '[{"a":1}]', "null", "5", '"{}"', "", None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "value string").select("value", is_not_object("value").alias("bad")).collect()
+    assert {r.value: r.bad for r in rows} == {**dict.fromkeys(good, False), **dict.fromkeys(bad, True)}
+
+
 def test_publish_round_trips_through_decode(spark, odd_dir):
     recs = tables.records(spark, odd_dir)
     msgs = M.record_messages(recs).withColumn("partition", F.lit(0)).withColumn("offset", F.monotonically_increasing_id())

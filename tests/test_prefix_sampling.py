@@ -8,7 +8,8 @@ import random
 from pyspark.sql import functions as F
 
 from rarewatch.operators import sampling
-from rarewatch.operators.prefix import hash_chunk, quantile_bounds, range_chunk, running_before
+from rarewatch.operators.model_logs import probability_chunk
+from rarewatch.operators.prefix import hash_chunk, running_before
 from rarewatch.sources import tables
 
 
@@ -39,12 +40,23 @@ def test_running_sum_with_a_null_group(spark):
         assert seq == list(range(30))
 
 
-def test_range_chunk_is_monotone(spark):
-    df = spark.range(0, 1000).select((F.col("id") / 7.0).alias("x"))
-    bounds = quantile_bounds(df, "x", 16)
-    out = df.select("x", range_chunk(F.col("x"), bounds).alias("c")).orderBy("x").collect()
-    chunks = [r.c for r in out]
-    assert chunks == sorted(chunks) and chunks[-1] >= 8
+def test_probability_chunks_follow_the_order_and_split_crowded_scores(spark):
+    crowded = [0.02 * i / 2000 for i in range(2000)] + [1 - 0.001 * i / 500 for i in range(500)]
+    rows = [(x,) for x in [*crowded, *(i / 1000 for i in range(1001)), -1.0, 2.0, math.nan]]
+    df = spark.createDataFrame(rows, "p double").select("p", probability_chunk(F.col("p")).alias("c"))
+    out = df.orderBy("p").collect()
+    assert [r.c for r in out] == sorted(r.c for r in out)
+    low = [r.c for r in out if 0 <= r.p < 0.02]
+    assert max(low.count(c) for c in set(low)) < len(low) / 100
+
+
+def test_capped_sample_spreads_both_classes_over_chunks(spark, monkeypatch):
+    chunks = []
+    running = sampling.running_before
+    monkeypatch.setattr(sampling, "running_before", lambda df, order, chunk, **k: chunks.append(df.groupBy("side").agg(F.count_distinct(chunk).alias("n"))) or running(df, order, chunk, **k))
+    label = F.when(F.col("id") % 50 == 0, "locky").otherwise("white")
+    sampling.capped_class_sample(spark.range(0, 20_000).select(F.col("id").alias("record_id"), label.alias("label")), n=200)
+    assert {r.side: r.n >= 4 for r in chunks[0].collect()} == {"safe": True, "threat": True}
 
 
 def test_hash_chunk_respects_key_order(spark):
