@@ -1,10 +1,12 @@
 """Packs documents into training sequences, next to documents that share their rare words.
 
-Documents are dealt at random into shards of about a million tokens. Each shard is one task with its
-own BM25 index; the document frequencies behind it cover the whole corpus. A seed document fills as
-many sequences as it can. The index then returns the unused documents most like it, and they fill the
-rest of its last sequence, best first. The last one is cut at the end of the sequence, and its rest is the
-next seed. So only the last sequence of a shard needs padding.
+Documents are put in order of the weightiest tokens they share with others, and the order is cut into
+shards of about a million tokens. So similar documents meet in one shard however large the corpus is, and
+a token that fills many shards is divided by the next ones. Each shard has its own BM25 index; the
+document frequencies behind it cover the whole corpus. A seed document fills as many sequences as it
+can. The index then returns the unused documents most like it, and they fill the rest of its last sequence,
+best first; copies of a text go to different sequences. The last one is cut at the end of the sequence, and
+its rest is the next seed. So only the last sequence of a shard needs padding.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,21 @@ from rarewatch.sources.tables import read_table
 # BM25 settings, and how many of a seed's weightiest tokens are looked up.
 K1, B, QUERY_TOKENS = 1.2, 0.75, 16
 SHARD_TOKENS = 1_000_000
+# Tokens that place a document in the order, and documents that are added to a shard at once.
+PLACE_TOKENS, DOCS_AT_ONCE = 3, 100
+
+
+def token_scores(weight: np.ndarray, uses: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    return (weight * uses * (K1 + 1) / (uses + K1 * (1 - B + B * length / mean_length))).astype(np.float32)
+
+
+def place(ids: np.ndarray, weight: np.ndarray, documents: np.ndarray, shard_docs: float, mean_length: float) -> bytes:
+    """A document's place in the order: its weightiest token among those that can fill a shard, then its weightiest shared ones."""
+    tokens, uses = np.unique(ids, return_counts=True)
+    score = token_scores(weight[tokens], uses, len(ids), mean_length) * (documents[tokens] > 1)
+    first = np.argmax(score * (documents[tokens] >= shard_docs))
+    score[first] = np.inf
+    return tokens[np.argsort(-score, kind="stable")[:PLACE_TOKENS]].astype(">u4").tobytes()
 
 
 class Index:
@@ -34,7 +53,7 @@ class Index:
         sizes = np.array(list(map(len, tokens)))
         docs, token, n = np.repeat(np.arange(len(ids)), sizes), np.concatenate(tokens), np.concatenate(uses)
         length = np.array(list(map(len, ids)))[docs]
-        score = (weight[token] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length))).astype(np.float32)
+        score = token_scores(weight[token], n, length, mean_length)
         ends = np.cumsum(sizes)
         self.queries = []
         for start, end in zip(ends - sizes, ends):
@@ -59,8 +78,9 @@ def fill_sequences(ids: list[np.ndarray], index: Index, room: int) -> Iterator[t
     """Pieces (document, start, length, sequence, offset) that cover every id once."""
     unused, sequence, offset, following = np.ones(len(ids), bool), 0, 0, 0
     near: Iterator[int] = iter(())
+    texts, together = [x.tobytes() for x in ids], set()
     while True:
-        doc = next((d for d in near if unused[d]), None)
+        doc = next((d for d in near if unused[d] and texts[d] not in together), None)
         if doc is None:
             while following < len(ids) and not unused[following]:
                 following += 1
@@ -70,6 +90,7 @@ def fill_sequences(ids: list[np.ndarray], index: Index, room: int) -> Iterator[t
         else:
             seeds = offset == 0
         unused[doc], start = False, 0
+        together.add(texts[doc])
         while start < len(ids[doc]):
             n = min(room - offset, len(ids[doc]) - start)
             yield doc, start, n, sequence, offset
@@ -77,7 +98,7 @@ def fill_sequences(ids: list[np.ndarray], index: Index, room: int) -> Iterator[t
             if offset == room:
                 sequence, offset, seeds = sequence + 1, 0, True
         if seeds:
-            near = iter(index.like(doc, unused)) if offset else iter(())
+            near, together = iter(index.like(doc, unused)) if offset else iter(()), {texts[doc]}
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,25 +112,47 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens
     total = coded.agg(F.count("*").alias("docs"), F.sum("n_tokens").alias("tokens")).first()
     # One row per id of the vocabulary, however large the corpus.
     used = token_counts(coded, per_document=True).toPandas()
-    weight = np.zeros(int(used["id"].max()) + 1 if len(used) else 1, np.float32)
-    weight[used["id"]] = np.log1p((total.docs - used["n"] + 0.5) / (used["n"] + 0.5))
+    documents = np.zeros(int(used["id"].max()) + 1 if len(used) else 1, np.int64)
+    documents[used["id"]] = used["n"]
+    weight = np.log1p((total.docs - documents + 0.5) / (documents + 0.5)).astype(np.float32)
     mean_length = (total.tokens or 0) / max(total.docs, 1)
     shards = max(1, round((total.tokens or 0) / SHARD_TOKENS))
+    most_tokens = 2 * SHARD_TOKENS
+
+    @F.pandas_udf("binary")
+    def placed(control: pd.Series, data: pd.Series, n_tokens: pd.Series) -> pd.Series:
+        return pd.Series([place(unpack_ids(*row), weight, documents, total.docs / shards, mean_length) for row in zip(control, data, n_tokens)], dtype=object)
 
-    def pack(shard: tuple, part: pa.Table) -> pa.Table:
+    def pack_shard(part: pa.Table, first: int) -> pa.Table:
+        # In random order, so that the copies of a text are not seeds one after the other.
+        part = part.take(pa.array(np.random.default_rng(7).permutation(len(part))))
         ids = [unpack_ids(*row) for row in zip(*(part.column(c).to_pylist() for c in ("control", "data", "n_tokens")))]
         pieces = list(fill_sequences(ids, Index(ids, weight, mean_length), sequence_tokens))
         doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces))
         return pa.table({
             "doc_id": part.column("doc_id").take(pa.array(doc)), "start": start, "length": length,
             "ids": pa.array([ids[d][s : s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces], pa.binary()),
-            "doc_tokens": part.column("n_tokens").take(pa.array(doc)), "sequence_id": (shard[0].as_py() << 32) + sequence, "offset": offset,
+            "doc_tokens": part.column("n_tokens").take(pa.array(doc)), "sequence_id": first + sequence, "offset": offset,
         })
 
-    # Dealt by row number, so neither a repeated key nor equal texts meet in one shard.
-    dealt = coded.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, part, tokens = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part.append(batch.slice(at, DOCS_AT_ONCE))
+                tokens += sum(part[-1].column("n_tokens").to_pylist())
+                if tokens >= most_tokens:
+                    packed = pack_shard(pa.Table.from_batches(part), first)
+                    yield from packed.to_batches()
+                    first, part, tokens = packed.column("sequence_id")[-1].as_py() + 1, [], 0
+        if part:
+            yield from pack_shard(pa.Table.from_batches(part), first).to_batches()
+
+    # The row number divides equal places, so copies of one text never overfill a shard.
+    ordered = coded.select("*", placed("control", "data", "n_tokens").alias("place"), F.monotonically_increasing_id().alias("row"))
+    dealt = ordered.repartitionByRange(shards, "place", "row").sortWithinPartitions("place", "row").drop("place", "row")
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return dealt.groupBy("shard").applyInArrow(pack, schema)
+    return dealt.mapInArrow(pack, schema)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,20 @@ def test_packed_pieces_cover_every_id_once(spark):
     assert sorted(sequences.values())[1:] == [256] * (len(sequences) - 1)
 
 
+def test_similar_documents_meet_in_a_corpus_of_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
+    rng = random.Random(4)
+    common, own = ["".join(rng.choices("aeioubcdst", k=5)) for _ in range(200)], [["".join(rng.choices("klmnprvwxz", k=7)) for _ in range(8)] for _ in range(40)]
+    rows = [(i, " ".join(rng.choices(common, k=20) + rng.choices(own[i % 40], k=20))) for i in range(800)]
+    got = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), tokens.vocabulary_path("byte_bpe_50k.json"), 1, sequence_tokens=512).collect()
+    assert sum(r.length for r in got) == sum(r.doc_tokens for r in got if r.start == 0) and len({r.doc_id for r in got}) == 800
+    sequences: dict = {}
+    for r in got:
+        sequences.setdefault(r.sequence_id, []).append(r.doc_id % 40)
+    pairs = [a == b for x in sequences.values() for i, a in enumerate(x) for b in x[:i]]
+    assert len({r.sequence_id >> 32 for r in got}) > 5 and sum(pairs) > 0.5 * len(pairs)
+
+
 def test_mixture_reaches_target_weights(spark):
     docs = spark.range(20000).selectExpr("id AS doc_id", "'t' AS text", "IF(id % 10 = 0, 'small', IF(id % 10 = 1, NULL, 'big')) AS source", "1 AS rate")
     target = spark.createDataFrame([("small", 1.0), ("big", 1.0)], "source string, weight double")
