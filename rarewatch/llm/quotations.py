@@ -53,14 +53,14 @@ def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _threads(answers: DataFrame) -> DataFrame:
-    """(conversation, position, thread, depth): the first message that the answers lead back to, and how many lead there.
+    """(id, thread_id, thread, depth): the first message that the answers lead back to, its position, and how many lead there.
 
     Each step doubles the distance looked back, so the number of joins is the logarithm of the longest thread.
     """
-    state = stored(answers.select("conversation", "position", F.coalesce("parent", "position").alias("thread"), F.col("parent").isNotNull().cast("long").alias("depth")), "threads")
+    state = stored(answers.select("id", F.coalesce("parent_id", "id").alias("thread_id"), F.coalesce("parent", "position").alias("thread"), F.col("parent_id").isNotNull().cast("long").alias("depth")), "threads")
     while True:
-        above = state.select("conversation", F.col("position").alias("thread"), F.col("thread").alias("_thread"), F.col("depth").alias("_depth"))
-        further = state.drop("_depth").join(above, ["conversation", "thread"]).select("conversation", "position", F.col("_thread").alias("thread"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_depth"))
+        above = state.select(F.col("id").alias("thread_id"), F.col("thread_id").alias("_thread_id"), F.col("thread").alias("_thread"), F.col("depth").alias("_depth"))
+        further = state.select("id", "thread_id", "depth").join(above, "thread_id").select("id", F.col("_thread_id").alias("thread_id"), F.col("_thread").alias("thread"), (F.col("depth") + F.col("_depth")).alias("depth"), "_depth")
         state = stored(further, "threads")
         if not state.where("_depth > 0").limit(1).count():
             return state.drop("_depth")
@@ -69,31 +69,35 @@ def _threads(answers: DataFrame) -> DataFrame:
 def reply_threads(
     messages: DataFrame, conversation: str = "conv_id", position: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
-    """Per message: conversation, thread, depth, position, parent, role, text without quotes, and the formatted chat turn.
+    """Per message: conversation, thread, depth, position, parent, role, text without quotes, the formatted chat turn, and ids.
+
+    thread and parent are the positions of the thread's first message and of the message answered. Several messages can
+    share a position, so message_id, thread_id and parent_id tell them apart; they hold within one result.
 
     Sorted so that each thread stands together and each message follows the one it answers. A message
     without a quote that is found starts a thread. Only earlier messages of the same conversation can be
-    answered. Rows with an equal conversation and position count as one message, the largest text; rows
-    without either are left out. A null text is an empty one.
+    answered. Rows equal in all four columns count as one message. A row without a conversation or
+    position is a thread of its own, and each such row is returned. A null text is an empty one.
     """
-    rows = messages.select(
-        F.col(conversation).alias("conversation"), F.col(position).cast("long").alias("position"), F.struct(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(role).alias("role")).alias("m")
-    ).where("conversation IS NOT NULL AND position IS NOT NULL")
-    single = stored(rows.groupBy("conversation", "position").agg(F.max("m").alias("m")).select("*", F.monotonically_increasing_id().alias("id")), "messages")
-    parts = single.select("id", "m.text").mapInPandas(_split, "id long, own string, passages array<struct<level int, passage long, size long>>")
-    split = stored(single.select("id", "conversation", "position", "m.role").join(parts, "id"), "split-messages")
-
-    # At one position, a message's quotes come before its own paragraphs, so it never answers itself.
-    passages = split.select("conversation", "position", F.inline("passages"))
-    earlier = Window.partitionBy("conversation", "passage").orderBy("position", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    writer = F.last(F.when(F.col("level") == 0, F.col("position")), ignorenulls=True).over(earlier)
-    quoted = passages.withColumn("writer", writer).where("level = 1 AND writer IS NOT NULL")
-    votes = quoted.groupBy("conversation", "position", "writer").agg(F.sum("size").alias("size"))
-    parents = votes.groupBy("conversation", "position").agg(F.max_by("writer", F.struct("size", "writer")).alias("parent"))
-    answers = stored(split.select("conversation", "position").join(parents, ["conversation", "position"], "left"), "answers")
-
-    placed = split.join(answers, ["conversation", "position"]).join(_threads(answers), ["conversation", "position"])
+    rows = messages.select(F.col(conversation).alias("conversation"), F.col(position).cast("long").alias("position"), F.col(role).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    has_place = F.col("conversation").isNotNull() & F.col("position").isNotNull()
+    every = rows.where(has_place).distinct().unionByName(rows.where(~has_place))
+    single = stored(every.select("*", F.monotonically_increasing_id().alias("id")), "messages")
+    parts = single.select("id", "text").mapInPandas(_split, "id long, own string, passages array<struct<level int, passage long, size long>>")
+    split = stored(single.drop("text").join(parts, "id"), "split-messages")
+
+    # At one position, all quotes come before all own paragraphs, so no message answers itself or its neighbour.
+    passages = split.where(has_place).select("conversation", "position", "id", F.inline("passages"))
+    earlier = Window.partitionBy("conversation", "passage").orderBy("position", F.desc("level"), "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    writer = F.last(F.when(F.col("level") == 0, F.struct("position", "id")), ignorenulls=True).over(earlier)
+    quoted = passages.withColumn("writer", writer).where("level > 0 AND writer IS NOT NULL")
+    votes = quoted.groupBy("id", "level", "writer").agg(F.sum("size").alias("size"))
+    parents = votes.groupBy("id").agg(F.max_by("writer", F.struct(-F.col("level"), "size", "writer")).alias("writer"))
+    answers = stored(split.select("id", "position").join(parents.select("id", F.col("writer.position").alias("parent"), F.col("writer.id").alias("parent_id")), "id", "left"), "answers")
+
+    placed = split.join(answers.drop("position"), "id").join(_threads(answers), "id")
     turn = F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), F.col("own"), F.lit("\n"))
     return placed.select(
-        F.col("conversation").alias(conversation), "thread", "depth", F.col("position").alias(position), "parent", "role", F.col("own").alias("text"), turn.alias("formatted")
-    ).orderBy(conversation, "thread", "depth", position)
+        F.col("conversation").alias(conversation), "thread", "depth", F.col("position").alias(position), "parent", "role", F.col("own").alias("text"), turn.alias("formatted"),
+        F.col("id").alias("message_id"), "thread_id", "parent_id",
+    ).orderBy(conversation, "thread", "thread_id", "depth", position, "message_id")

@@ -146,4 +146,14 @@ def test_main_text_of_unmarked_pages(spark):
 def test_threads_follow_quotes(spark):
     rows = [(1, 0, "user", "How are you?\n\nSecond part."), (1, 1, "user", "Other thread."), (1, 2, "assistant", "> how ARE\n> you?\nFine."), (1, 3, "user", ">> How are you?\n> Fine.\nGood."), (1, 4, None, None), (None, 5, "user", "x")]
     got = {r.turn: (r.thread, r.depth, r.parent, r.text) for r in quotations.reply_threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
-    assert got == {0: (0, 0, None, "How are you?\n\nSecond part."), 1: (1, 0, None, "Other thread."), 2: (0, 1, 0, "Fine."), 3: (0, 2, 2, "Good."), 4: (4, 0, None, "")}
+    assert got == {0: (0, 0, None, "How are you?\n\nSecond part."), 1: (1, 0, None, "Other thread."), 2: (0, 1, 0, "Fine."), 3: (0, 2, 2, "Good."), 4: (4, 0, None, ""), 5: (5, 0, None, "x")}
+
+
+def test_every_distinct_message_stays_in_its_thread(spark):
+    # Made-up chat turns: two messages share a position, and three lack a position or conversation.
+    rows = [(1, 0, "user", "First."), (1, 0, "user", "Second."), (1, 0, "user", "Second."), (1, 1, "assistant", "> First.\nA."), (1, 1, "assistant", "> Second.\nB."), (1, None, "user", "> First.\nC."), (1, None, "user", "D."), (None, 3, "user", "E.")]
+    got = quotations.reply_threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    by_id, by_text = {r.message_id: r.text for r in got}, {r.text: r for r in got}
+    assert len(got) == len(by_id) == 7
+    assert {t: (by_id.get(r.parent_id), by_id[r.thread_id]) for t, r in by_text.items()} == {
+        "First.": (None, "First."), "Second.": (None, "Second."), "A.": ("First.", "First."), "B.": ("Second.", "Second."), "C.": (None, "C."), "D.": (None, "D."), "E.": (None, "E.")}
