@@ -48,7 +48,7 @@ def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch["text"]:
             parts = list(paragraphs(text or ""))
             own.append("\n\n".join(p for level, p in parts if not level))
-            keys.append([{"level": level, "passage": passage_key(p), "size": len(p)} for level, p in parts if level < 2])
+            keys.append([{"level": level, "passage": passage_key(p), "size": len(p)} for level, p in parts])
         yield pd.DataFrame({"id": batch["id"], "own": own, "passages": keys})
 
 
@@ -76,7 +76,8 @@ def reply_threads(
 
     Sorted so that each thread stands together and each message follows the one it answers. A message
     without a quote that is found starts a thread. Only earlier messages of the same conversation can be
-    answered. Rows equal in all four columns count as one message. A row without a conversation or
+    answered. If no passage quoted directly is found, the message follows the writer of the least deeply
+    quoted one that is. Rows equal in all four columns count as one message. A row without a conversation or
     position is a thread of its own, and each such row is returned. A null text is an empty one.
     """
     rows = messages.select(F.col(conversation).alias("conversation"), F.col(position).cast("long").alias("position"), F.col(role).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))

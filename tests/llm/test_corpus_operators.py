@@ -157,3 +157,10 @@ def test_every_distinct_message_stays_in_its_thread(spark):
     assert len(got) == len(by_id) == 7
     assert {t: (by_id.get(r.parent_id), by_id[r.thread_id]) for t, r in by_text.items()} == {
         "First.": (None, "First."), "Second.": (None, "Second."), "A.": ("First.", "First."), "B.": ("Second.", "Second."), "C.": (None, "C."), "D.": (None, "D."), "E.": (None, "E.")}
+
+
+def test_deeper_quotes_find_the_thread(spark):
+    # Made-up chat turns: the last two quote the first one at level 2, one of them with a direct quote as well.
+    rows = [(1, 0, "user", "A long first message."), (1, 1, "user", "Other."), (1, 2, "user", ">> A long first message.\nYes."), (1, 3, "user", ">> A long first message.\n> Other.\nNo.")]
+    got = {r.turn: (r.thread, r.parent) for r in quotations.reply_threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    assert got == {0: (0, None), 1: (1, None), 2: (0, 0), 3: (1, 1)}
