@@ -80,14 +80,16 @@ class SecretNetwork:
         return np.concatenate(out) if out else np.zeros(0)
 
     def fit(self, rows: list[np.ndarray], labels: np.ndarray, recall: float, epochs: int = 8, rate: float = 0.01) -> None:
-        """Trains on four fifths of the rows and sets the threshold on the rest.
+        """Trains on about four fifths of the runs and sets the threshold on the rest; equal runs stay on one side.
 
-        Every row counts twice, once without its surroundings, so they can't decide alone.
+        Every row trained on counts twice, once without its surroundings, so they can't decide alone.
         """
-        rows, labels = [*rows, *(np.where(x >= 128, x, 0) for x in rows)], np.concatenate([labels, labels])
         rng = np.random.default_rng(5)
-        order = rng.permutation(len(rows))
-        held, train = order[: len(rows) // 5], order[len(rows) // 5 :]
+        side: dict[bytes, float] = {}
+        held_out = np.array([side.setdefault(x[x >= 128].tobytes(), rng.random()) < 0.2 for x in rows], bool)
+        held, train = np.flatnonzero(held_out), np.flatnonzero(~held_out)
+        rows, labels = [*rows, *(np.where(rows[i] >= 128, rows[i], 0) for i in train)], np.concatenate([labels, labels[train]])
+        train = np.concatenate([train, np.arange(len(held_out), len(rows))])
         if not labels[train].any() or not labels[held].any() or labels[train].all():
             return
         rarity = np.where(labels, 0.5 / labels[train].mean(), 0.5 / (1 - labels[train].mean()))

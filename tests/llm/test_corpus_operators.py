@@ -164,3 +164,25 @@ def test_deeper_quotes_find_the_thread(spark):
     rows = [(1, 0, "user", "A long first message."), (1, 1, "user", "Other."), (1, 2, "user", ">> A long first message.\nYes."), (1, 3, "user", ">> A long first message.\n> Other.\nNo.")]
     got = {r.turn: (r.thread, r.parent) for r in quotations.reply_threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
     assert got == {0: (0, None), 1: (1, None), 2: (0, 0), 3: (1, 1)}
+
+
+def test_threshold_is_set_on_unseen_secrets():
+    class Watched(secrets.SecretNetwork):
+        read, held = set(), set()
+
+        def _forward(self, rows):
+            self.read |= {x[x >= 128].tobytes() for x in rows}
+            return super()._forward(rows)
+
+        def score(self, rows):
+            self.held = {x[x >= 128].tobytes() for x in rows} & self.read or self.held
+            self.scored = len(rows)
+            return super().score(rows)
+
+    # Invented credentials, each in two places.
+    rng = random.Random(6)
+    runs = [("".join(rng.choices("ABCdef0123456789", k=20)), True) for _ in range(60)] + [(f"page-number-{i}-of-it", False) for i in range(60)]
+    rows = [(secrets.symbols(f"{a} {x} end", len(a) + 1, len(a) + 1 + len(x)), y) for a in ("one", "other") for x, y in runs]
+    network = Watched()
+    network.fit([x for x, _ in rows], np.array([y for _, y in rows]), 0.95, epochs=1)
+    assert network.scored > 0 and not network.held and np.isfinite(network.threshold)
