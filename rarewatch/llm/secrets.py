@@ -24,8 +24,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN_CHARS = 6
 
-# What the network judges: runs of at least 16 key characters with a digit and a letter, and the text around them.
+# What the network judges, with the text around it: runs of at least 16 key characters with a digit and a letter, and
+# shorter ones after the name of a credential or the user in a URL.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+NAMED = re.compile(
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?)["']?[ \t]*[:=]>?[ \t]*["']?([^\s"'<>,;]{6,})|://[^\s/:@]*:([^\s/@]{6,})@""", re.IGNORECASE
+)
+# Ordinary words, from which the network learns what a short secret is not.
+WORD = re.compile(r"(?<!\S)[A-Za-z0-9+/_=-]{6,15}(?!\S)")
 AROUND = 24
 FILTERS, WIDTH = 16, 5
 SYMBOLS = 256
@@ -43,14 +49,18 @@ def rule_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def candidates(text: str, spans: list[Span]) -> list[tuple[int, int]]:
-    """Runs that may be a secret and touch no finding of the rules."""
-    runs = [(m.start(), m.end()) for m in CANDIDATE.finditer(text) if re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])]
-    return [(a, b) for a, b in runs if all(b <= start or end <= a for start, _, end in spans)]
+def candidates(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
+    """(start, end, name) of runs that may be a secret and touch no finding of the rules; name is where its name starts, or else start."""
+    runs = {(m.start(), m.end()): m.start() for m in CANDIDATE.finditer(text) if re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])}
+    runs |= {m.span(m.lastindex): m.start() for m in NAMED.finditer(text)}
+    return [(a, b, name) for (a, b), name in runs.items() if all(b <= start or end <= a for start, _, end in spans)]
 
 
-def symbols(text: str, start: int, end: int) -> np.ndarray:
-    """The run and its surroundings as numbers below 256; the run's characters have the upper half."""
+def symbols(text: str, start: int, end: int, name: int | None = None) -> np.ndarray:
+    """The run and its surroundings, without its name, as numbers below 256; the run's characters have the upper half."""
+    if name is not None and name < start:
+        near = text[max(0, name - AROUND) : name]
+        text, start, end = near + text[start : end + AROUND], len(near), len(near) + end - start
     first = max(0, start - AROUND)
     codes = np.frombuffer(text[first : end + AROUND].encode("utf-32-le", "surrogatepass"), "<u4")
     codes = np.where(codes < 127, codes, 127).astype(np.int64)
@@ -127,9 +137,14 @@ def labelled_findings(docs: DataFrame, sample_docs: int, text: str = "text") ->
                 spans = rule_spans(body)
                 for start, kind, end in spans:
                     value = start if kind else max(body.rfind(c, start, end) for c in ":= \"'") + 1
-                    near = body[max(0, start - AROUND) : start]
-                    rows.append((symbols(near + body[value : end + AROUND], len(near), len(near) + end - value).tolist(), True))
-                rows += [(symbols(body, *run).tolist(), False) for run in candidates(body, spans)]
+                    rows.append((symbols(body, value, end, start).tolist(), True))
+                # A run with a name may well be a secret, so it is no example of the contrary.
+                runs = candidates(body, spans)
+                named = [(name, 0, end) for start, end, name in runs if name < start]
+                plain = [(start, end) for start, end, name in runs if name == start]
+                if word := WORD.search(body, len(body) // 2):
+                    plain.append(word.span())
+                rows += [(symbols(body, a, b).tolist(), False) for a, b in plain if all(b <= start or end <= a for start, _, end in spans + named)]
             yield pd.DataFrame(rows, columns=["symbols", "is_secret"])
 
     share = min(1.0, sample_docs / max(docs.count(), 1))
@@ -152,7 +167,7 @@ def text_findings(texts: list[str | None], network: SecretNetwork) -> list[list[
     for at in range(0, len(runs), 4096):
         part = runs[at : at + 4096]
         scores = network.score([symbols(texts[i], *run) for i, run in part])
-        for (i, (start, end)), score in zip(part, scores):
+        for (i, (start, end, _)), score in zip(part, scores):
             if score >= network.threshold:
                 found[i].append((start, 3, end))
     return [sorted(x) for x in found]

@@ -186,3 +186,16 @@ def test_threshold_is_set_on_unseen_secrets():
     network = Watched()
     network.fit([x for x, _ in rows], np.array([y for _, y in rows]), 0.95, epochs=1)
     assert network.scored > 0 and not network.held and np.isfinite(network.threshold)
+
+
+def test_short_secrets_with_a_name_or_in_a_url(spark):
+    # All credentials here are invented.
+    rng = random.Random(8)
+    short = lambda: "".join(rng.choices("ABCDEFGHJKabcdefghjk0123456789", k=10))
+    words = lambda n: " ".join("".join(rng.choices("aeiouhrstnw", k=rng.randrange(6, 10))) for _ in range(n))
+    docs = spark.createDataFrame([(i, f"{words(4)} token={short()} {words(9)}") for i in range(800)], "doc_id long, text string")
+    network = secrets.train_network(secrets.labelled_findings(docs, 10_000))
+    new = [(i, f"{words(3)} {('pwd: {}', 'ftp://me:{}@host/x')[i % 2].format(short())} {words(3)}") for i in range(100)]
+    new += [(100 + i, f"{words(3)} pwd: {words(1)} {words(3)}") for i in range(100)]
+    found = {r.doc_id for r in secrets.find_secrets(spark.createDataFrame(new, docs.schema), network).where("n_learned > 0").collect()}
+    assert len([i for i in found if i < 100]) >= 80 and len([i for i in found if i >= 100]) <= 20
