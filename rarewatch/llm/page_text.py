@@ -44,6 +44,17 @@ class Page:
     def __init__(self, html: str) -> None:
         self.tags, self.parents, self.names, self.texts = ["html"], [0], [set()], []
         open_nodes, block = [0], 0
+        # By tag, where its open elements stand in open_nodes.
+        places: dict[str, list[int]] = {}
+
+        def open_node() -> None:
+            places.setdefault(self.tags[-1], []).append(len(open_nodes))
+            open_nodes.append(len(self.tags) - 1)
+
+        def close_from(at: int) -> None:
+            while len(open_nodes) > at:
+                places[self.tags[open_nodes.pop()]].pop()
+
         for m in PIECE.finditer(html):
             if m["text"]:
                 self.texts.append((open_nodes[-1], block, m["text"]))
@@ -55,23 +66,22 @@ class Page:
             if tag == "br":
                 self.texts.append((open_nodes[-1], block, " "))
             elif m["end"]:
-                at = next((i for i in range(len(open_nodes) - 1, max(0, len(open_nodes) - 200), -1) if self.tags[open_nodes[i]] == tag), None)
-                if at:
-                    del open_nodes[at:]
+                if places.get(tag):
+                    close_from(places[tag][-1])
             elif tag not in VOID and tag not in INLINE:
                 ended = ENDS.get(tag, {"p"})
                 while len(open_nodes) > 1 and self.tags[open_nodes[-1]] in ended:
-                    open_nodes.pop()
+                    close_from(len(open_nodes) - 1)
                 self.tags.append(tag)
                 self.parents.append(open_nodes[-1])
                 words = " ".join(NAMES.findall(m["attributes"])).lower()
                 self.names.append(set(re.split(r"[^a-z]+", words)) | {tag})
-                open_nodes.append(len(self.tags) - 1)
+                open_node()
             elif tag == "a":
                 self.tags.append("a")
                 self.parents.append(open_nodes[-1])
                 self.names.append(set())
-                open_nodes.append(len(self.tags) - 1)
+                open_node()
 
     def features(self) -> np.ndarray:
         n = len(self.tags)

@@ -199,3 +199,9 @@ def test_short_secrets_with_a_name_or_in_a_url(spark):
     new += [(100 + i, f"{words(3)} pwd: {words(1)} {words(3)}") for i in range(100)]
     found = {r.doc_id for r in secrets.find_secrets(spark.createDataFrame(new, docs.schema), network).where("n_learned > 0").collect()}
     assert len([i for i in found if i < 100]) >= 80 and len([i for i in found if i >= 100]) <= 20
+
+
+def test_end_tag_finds_its_start_at_any_depth():
+    page = page_text.Page("<nav>" + "<div>" * 300 + "menu</nav><article>story</article>")
+    article = page.tags.index("article")
+    assert page.parents[article] == 0
