@@ -171,6 +171,7 @@ def hard_negatives(
     label or vector, or with a null or non-finite component, take no part; shorter vectors count as filled up with
     zeros. A repeated row is a vector of its own; of several anchors under one id, that with the smallest
     label and vector is answered. An anchor never finds rows under its own id.
+    Scores must stay below 2**62.
     """
     def usable(table: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
@@ -195,8 +196,9 @@ def hard_negatives(
         if not near:
             return
         anchor, positive_id, score = (np.array([r[c] for r in near], np.int64) for c in ("search", "vec_id", "score"))
-        # The window's ends, rounded inwards.
-        second = replace(first, anchor=anchor, low=-(-score * least_pct // 100), high=score * most_pct // 100, same_label=False, k=negatives)
+        # The window's ends, rounded inwards; Python's integers don't overflow on the way.
+        low, high = np.array([(-(-int(x) * least_pct // 100), int(x) * most_pct // 100) for x in score], np.int64).T
+        second = replace(first, anchor=anchor, low=low, high=high, same_label=False, k=negatives)
         pairs = [(i, int(first.anchor_id[a]), int(p), int(x)) for i, (a, p, x) in enumerate(zip(anchor, positive_id, score))]
         pairs = spark.createDataFrame(pairs, "search long, anchor_id long, positive_id long, positive_score long")
         found = _search(tree, second).join(pairs, "search")

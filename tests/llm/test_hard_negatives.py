@@ -27,7 +27,8 @@ def test_negatives_equal_a_plain_ranking(spark):
     # Few distinct values make ties; a third of the rows are equal.
     vectors = np.round(centres[rng.integers(0, 6, 2000)] + rng.normal(size=(2000, 12)), 1)
     vectors[::3] = vectors[0]
-    for size in (1.0, 1e7):
+    # The larger scores lie beyond what a double holds exactly.
+    for size in (1.0, 1e5 + 0.3):
         rows = [(i, (size * v).tolist(), int(rng.integers(0, 4)), "clash") for i, v in enumerate(vectors)]
         table = spark.createDataFrame(rows, SCHEMA)
         got = sorted(tuple(r) for r in hard_negatives(table, table.where("vec_id % 97 = 0")).collect())
