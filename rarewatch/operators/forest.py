@@ -1,169 +1,98 @@
-"""A saved binary forest as Spark ML model stages, scored with built-in expressions.
+"""A saved binary forest, given as tables, as an ordinary Spark ML model.
 
-The forest arrives as a node table (one row per tree node) and its scaler as a
-table of per-feature standard deviations. Both are small and do not grow with
-the data, so the model is read once into the driver (after a size check) and
-*compiled*: each tree becomes a nested ``CASE WHEN`` on the scaled features
-that yields its leaf id, and leaf class shares are looked up from constant
-arrays. Scoring is then a plain projection: no Python worker, no join, no
-shuffle; it runs as generated code on every executor, and a record table of
-any size streams through it. (The scoring jobs keep generated methods under
-the JIT's size limit; see ``plans.common``.)
+The forest arrives as a node table (one row per tree node) and its scaler as a table of standard
+deviations per feature. The nodes are written in the layout that Spark stores its own forest models in,
+and loaded from there. So the trees may have any size and depth, Spark broadcasts them once per job, and
+the model saves, loads and scores like one that was trained here.
 
-The two stages are ordinary ``pyspark.ml`` models, so they combine into a
-``PipelineModel`` that saves and loads like any other Spark ML model.
+The stages of the pipeline are all Spark's own: scale the features (raw / deviation), assemble them,
+score, and drop the helper columns.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
-
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+import time
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarewatch.functions.features import scaled_feature
 from rarewatch.schema import FEATURES
-
-# Upper bound on the node table read into the driver; a forest larger than
-# this is refused rather than compiled into one giant expression.
-MAX_FOREST_NODES = 200_000
-MAX_SCALER_ROWS = 10_000
-
-
-@dataclass(frozen=True)
-class TreeNode:
-    node_id: int
-    left: int
-    right: int
-    feature: int | None
-    threshold: float | None
-    counts: tuple[float, ...]
-
-    @property
-    def is_leaf(self) -> bool:
-        return self.left < 0
-
-
-def _shares(counts: tuple[float, ...]) -> tuple[float, ...]:
-    total = sum(counts)
-    if total == 0:
-        return tuple(math.nan for _ in counts)
-    return tuple(c / total for c in counts)
-
-
-class FixedScalerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Divides each input column by a fixed standard deviation (0 when it is 0), without centring.
-
-    Output is an ARRAY<DOUBLE> column in input-column order.
+from rarewatch.session import run_folder
+
+# What Spark stores of a tree's node. A split with -1 categories has a threshold.
+NODE_DATA = (
+    "struct<id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, "
+    "gain: double, leftChild: int, rightChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"
+)
+FOREST_CLASS = "org.apache.spark.ml.classification.RandomForestClassificationModel"
+TREE_CLASS = "org.apache.spark.ml.classification.DecisionTreeClassificationModel"
+
+
+def _numbered_from_the_root(nodes: pd.DataFrame) -> pd.DataFrame:
+    """One tree's reachable nodes, numbered parents first and without gaps, as Spark expects them."""
+    row_of = dict(zip(nodes["node_id"], range(len(nodes))))
+    left, right = nodes["left_child"].to_numpy(), nodes["right_child"].to_numpy()
+    order, links, open_nodes = [], [], [(0, -1, 0)]
+    while open_nodes:
+        node_id, parent, side = open_nodes.pop()
+        if parent >= 0:
+            links[parent][side] = len(order)
+        row = row_of[node_id]
+        if left[row] >= 0:
+            open_nodes += [(right[row], len(order), 1), (left[row], len(order), 0)]
+        order.append(row)
+        links.append([-1, -1])
+    out = nodes.iloc[order].assign(node_id=np.arange(len(order)))
+    out[["left_child", "right_child"]] = links
+    return out
+
+
+def _metadata(spark: SparkSession, name: str, uid: str, params: dict, **more: int) -> str:
+    stamp = {"class": name, "timestamp": int(time.time() * 1000), "sparkVersion": spark.version, "uid": uid}
+    return json.dumps({**stamp, "paramMap": params, "defaultParamMap": {}, **more})
+
+
+def write_forest(nodes: DataFrame, path: str, n_features: int) -> None:
+    """Stores a node table as a Spark forest model at a new path.
+
+    Node 0 is a tree's root, and left_child is negative on leaves. Repeated rows count once. A split without
+    a feature or threshold sends every row right, as a comparison with null is never true.
     """
-
-    inputCols = Param(Params._dummy(), "inputCols", "feature columns, in order", TypeConverters.toListString)
-    outputCol = Param(Params._dummy(), "outputCol", "scaled feature array", TypeConverters.toString)
-    stds = Param(Params._dummy(), "stds", "standard deviation per feature", TypeConverters.toListFloat)
-
-    def __init__(self, inputCols: list[str] | None = None, outputCol: str = "scaled", stds: list[float] | None = None):
-        super().__init__()
-        self._setDefault(outputCol="scaled")
-        if inputCols is not None:
-            self._set(inputCols=inputCols)
-        if stds is not None:
-            self._set(stds=stds)
-        self._set(outputCol=outputCol)
-
-    def scaled_columns(self, prefix: str = "") -> list[Column]:
-        cols = self.getOrDefault(self.inputCols)
-        stds = self.getOrDefault(self.stds)
-        return [scaled_feature(c, s, prefix) for c, s in zip(cols, stds)]
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOrDefault(self.outputCol), F.array(*self.scaled_columns()))
-
-
-class FrozenForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A tree ensemble given as node lists, scored by compiled expressions.
-
-    In each tree, start at node 0; go left when ``x[feature] <= threshold``,
-    else right, until a leaf; the leaf votes its class counts normalised to sum
-    1. ``raw_prediction`` sums the votes over trees, ``probability`` divides by
-    the tree count, and ``prediction`` is the most voted class, the lowest on a
-    tie.
-    """
-
-    featuresCol = Param(Params._dummy(), "featuresCol", "ARRAY<DOUBLE> feature column", TypeConverters.toString)
-    treesJson = Param(Params._dummy(), "treesJson", "trees as JSON node lists", TypeConverters.toString)
-    numClasses = Param(Params._dummy(), "numClasses", "number of classes", TypeConverters.toInt)
-
-    def __init__(self, featuresCol: str = "scaled", treesJson: str | None = None, numClasses: int = 2):
-        super().__init__()
-        self._set(featuresCol=featuresCol, numClasses=numClasses)
-        if treesJson is not None:
-            self._set(treesJson=treesJson)
-
-    # -- model structure -------------------------------------------------
-    def trees(self) -> list[dict[int, TreeNode]]:
-        out = []
-        for tree in json.loads(self.getOrDefault(self.treesJson)):
-            nodes = {}
-            for node_id, left, right, feature, threshold, counts in tree:
-                nodes[node_id] = TreeNode(node_id, left, right, feature, threshold, tuple(counts))
-            out.append(nodes)
-        return out
-
-    @property
-    def num_trees(self) -> int:
-        return len(json.loads(self.getOrDefault(self.treesJson)))
-
-    # -- compilation -------------------------------------------------------
-    @staticmethod
-    def _leaf_sql(nodes: dict[int, TreeNode], node_id: int, x: list[str], depth: int = 0) -> str:
-        """SQL CASE expression giving the id of the leaf a row reaches from ``node_id``."""
-        node = nodes[node_id]
-        if node.is_leaf:
-            return str(node.node_id)
-        if depth > 64:
-            raise ValueError("tree deeper than 64 levels")
-        if node.feature is None or node.threshold is None:
-            # "x <= null" is never true, so such a split always sends rows right.
-            return FrozenForestModel._leaf_sql(nodes, node.right, x, depth + 1)
-        left = FrozenForestModel._leaf_sql(nodes, node.left, x, depth + 1)
-        right = FrozenForestModel._leaf_sql(nodes, node.right, x, depth + 1)
-        return f"CASE WHEN {x[node.feature]} <= {sql_double(node.threshold)} THEN {left} ELSE {right} END"
-
-    def leaf_sql(self, x: list[str]) -> list[str]:
-        """Per tree, a SQL expression for the id of the leaf the row lands in."""
-        return [self._leaf_sql(nodes, 0, x) for nodes in self.trees()]
-
-    def leaf_share_tables(self) -> list[list[list[float]]]:
-        """Per tree and class, the class share of every leaf, indexed by node id."""
-        k = self.getOrDefault(self.numClasses)
-        tables = []
-        for nodes in self.trees():
-            size = max(nodes) + 1
-            per_class = [[0.0] * size for _ in range(k)]
-            for n in nodes.values():
-                if n.is_leaf:
-                    for c, share in enumerate(_shares(n.counts)):
-                        if c < k:
-                            per_class[c][n.node_id] = share
-            tables.append(per_class)
-        return tables
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        feats = F.col(f"`{self.getOrDefault(self.featuresCol)}`")
-        n_features = 1 + max(
-            (n.feature for t in self.trees() for n in t.values() if not n.is_leaf and n.feature is not None), default=0
-        )
-        # Features as plain double columns: each split then compares a column
-        # with a constant, which keeps the generated code small.
-        x = [f"_x_{i}" for i in range(n_features)]
-        unpacked = dataset.select("*", *[feats.getItem(i).alias(name) for i, name in enumerate(x)])
-        scored = score_with_leaves(unpacked, self.leaf_sql(x), self.leaf_share_tables())
-        return scored.drop(*x)
+    spark = nodes.sparkSession
+    columns = ["tree_id", "node_id", "prediction", "impurity", "gain", "left_child", "right_child", "feature_index", "threshold", "class_counts"]
+    distinct = nodes.select(*columns).dropDuplicates(["tree_id", "node_id"])
+    # A tree is numbered in one task: the model holds whole trees in memory anyway.
+    ordered = distinct.groupBy("tree_id").applyInPandas(_numbered_from_the_root, distinct.schema)
+    inner, blind = F.col("left_child") >= 0, F.col("feature_index").isNull() | F.col("threshold").isNull()
+    split = F.struct(
+        F.when(inner, F.coalesce("feature_index", F.lit(0))).otherwise(-1),
+        F.when(inner, F.array(F.when(blind, F.lit(math.nan)).otherwise(F.col("threshold")))).otherwise(F.array().cast("array<double>")),
+        F.lit(-1),
+    )
+    total = F.aggregate("class_counts", F.lit(0.0), lambda a, x: a + x)
+    data = F.struct(
+        "node_id", F.coalesce("prediction", F.lit(0.0)), F.coalesce("impurity", F.lit(0.0)), "class_counts", total.cast("long"),
+        F.coalesce("gain", F.lit(-1.0)), "left_child", "right_child", split,
+    )
+    ordered.select(F.col("tree_id").cast("int").alias("treeID"), data.cast(NODE_DATA).alias("nodeData")).write.parquet(f"{path}/data")
+
+    tree = F.lit(_metadata(spark, TREE_CLASS, "saved_tree", {"impurity": "gini"}))
+    trees = nodes.select(F.col("tree_id").cast("int").alias("_1")).distinct()
+    trees.select("_1", tree.alias("_2"), F.lit(1.0).alias("_3")).write.parquet(f"{path}/treesMetadata")
+    size = nodes.agg(F.count_distinct("tree_id").alias("trees"), F.max(F.size("class_counts")).alias("classes")).first()
+    about = _metadata(
+        spark, FOREST_CLASS, "saved_forest", {"impurity": "gini", "featuresCol": "scaled", "rawPredictionCol": "raw_prediction"},
+        numFeatures=n_features, numClasses=max(2, size.classes or 0), numTrees=size.trees,
+    )
+    spark.createDataFrame([(about,)], "value string").coalesce(1).write.text(f"{path}/metadata")
 
 
 def sql_double(v: float) -> str:
@@ -173,48 +102,9 @@ def sql_double(v: float) -> str:
     return f"{v!r}D"
 
 
-def score_with_leaves(df: DataFrame, leaves: list[str], tables: list[list[list[float]]]) -> DataFrame:
-    """Adds raw_prediction, probability and prediction from per-tree leaf-id expressions.
-
-    The leaf ids are one projection of nested CASE expressions; the next
-    projection looks each leaf's class shares up in constant arrays and sums
-    them in tree order. The expressions are handed to Spark as SQL text (one
-    parse per tree instead of thousands of Column calls) and evaluated as
-    generated code.
-    """
-    n_trees = len(leaves)
-    k = len(tables[0]) if tables else 2
-    leaf_names = [f"_leaf_{t}" for t in range(n_trees)]
-    with_leaves = df.select("*", *[F.expr(sql).alias(name) for sql, name in zip(leaves, leaf_names)])
-    sums = []
-    for c in range(k):
-        terms = [
-            f"element_at(array({', '.join(sql_double(v) for v in tables[t][c])}), {leaf_names[t]} + 1)"
-            for t in range(n_trees)
-        ]
-        sums.append(F.expr(" + ".join(terms)).alias(f"_raw_{c}"))
-    raw = with_leaves.select(*[F.col(f"`{c}`") for c in df.columns], *sums)
-    n = F.lit(float(n_trees))
-    pred = F.lit(0.0)
-    best = F.col("_raw_0")
-    for c in range(1, k):
-        pred = F.when(F.col(f"_raw_{c}") > best, F.lit(float(c))).otherwise(pred)
-        best = F.greatest(best, F.col(f"_raw_{c}"))
-    return raw.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        F.array(*[F.col(f"_raw_{c}") for c in range(k)]).alias("raw_prediction"),
-        F.array(*[F.col(f"_raw_{c}") / n for c in range(k)]).alias("probability"),
-        pred.alias("prediction"),
-    )
-
-
-# -- building the frozen model from its tables --------------------------------
-
 def scaler_stds(scaler: DataFrame, n_features: int = len(FEATURES)) -> list[float]:
-    """Standard deviation per feature index from a (size-checked) scaler table."""
-    rows = scaler.select("feature_index", "std").limit(MAX_SCALER_ROWS + 1).collect()
-    if len(rows) > MAX_SCALER_ROWS:
-        raise ValueError(f"scaler table has more than {MAX_SCALER_ROWS} rows")
+    """Standard deviation per feature index, for the first n_features."""
+    rows = scaler.where(F.col("feature_index").between(0, n_features - 1)).groupBy("feature_index").agg(F.max("std").alias("std")).collect()
     by_index = {int(r.feature_index): float(r.std) for r in rows}
     missing = [i for i in range(n_features) if i not in by_index]
     if missing:
@@ -223,36 +113,17 @@ def scaler_stds(scaler: DataFrame, n_features: int = len(FEATURES)) -> list[floa
 
 
 def forest_from_tables(nodes: DataFrame, scaler: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
-    """Reads the node and scaler tables (size-checked) into a two-stage model."""
-    stds = scaler_stds(scaler, len(features))
-
-    node_rows = (
-        nodes.select("tree_id", "node_id", "left_child", "right_child", "feature_index", "threshold", "class_counts")
-        .dropDuplicates(["tree_id", "node_id"])
-        .limit(MAX_FOREST_NODES + 1)
-        .collect()
-    )
-    if len(node_rows) > MAX_FOREST_NODES:
-        raise ValueError(f"forest has more than {MAX_FOREST_NODES} nodes")
-    by_tree: dict[int, list] = {}
-    n_classes = 0
-    for r in node_rows:
-        counts = [float(c) for c in r.class_counts]
-        n_classes = max(n_classes, len(counts))
-        by_tree.setdefault(int(r.tree_id), []).append(
-            [
-                int(r.node_id),
-                int(r.left_child),
-                int(r.right_child),
-                None if r.feature_index is None else int(r.feature_index),
-                None if r.threshold is None else float(r.threshold),
-                counts,
-            ]
-        )
-    trees = [sorted(by_tree[t]) for t in sorted(by_tree)]
-    scaler_stage = FixedScalerModel(inputCols=list(features), outputCol="scaled", stds=stds)
-    forest_stage = FrozenForestModel(featuresCol="scaled", treesJson=json.dumps(trees), numClasses=max(2, n_classes))
-    return PipelineModel(stages=[scaler_stage, forest_stage])
+    """The node and scaler tables as a pipeline that adds raw_prediction, probability and prediction."""
+    path = f"{run_folder(nodes.sparkSession, 'saved_forest')}/forest"
+    write_forest(nodes, path, len(features))
+    names = [f"_scaled_{i}" for i in range(len(features))]
+    scaled = ["0D" if std == 0 else f"CAST(`{f}` AS DOUBLE) / {sql_double(std)}" for f, std in zip(features, scaler_stds(scaler, len(features)))]
+    return PipelineModel(stages=[
+        SQLTransformer(statement=f"SELECT *, {', '.join(f'{x} AS {name}' for x, name in zip(scaled, names))} FROM __THIS__"),
+        VectorAssembler(inputCols=names, outputCol="scaled", handleInvalid="keep"),
+        RandomForestClassificationModel.load(path),
+        SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(names)}, scaled) FROM __THIS__"),
+    ])
 
 
 def save_model(model: PipelineModel, path: str) -> None:

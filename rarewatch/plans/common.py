@@ -8,21 +8,7 @@ from pyspark.sql import SparkSession
 from rarewatch.operators.forest import forest_from_tables
 from rarewatch.sources import tables
 
-# HotSpot does not JIT-compile methods over 8000 bytes of bytecode. A compiled
-# forest makes whole-stage codegen emit one large method, which would then run
-# interpreted; with this limit Spark keeps codegen per expression instead,
-# whose methods stay small. Spark's own documentation suggests this value on
-# HotSpot.
-JIT_METHOD_LIMIT = 8000
-
-
-def prefer_jit_sized_methods(spark: SparkSession) -> None:
-    current = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535"))
-    if current > JIT_METHOD_LIMIT:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
-
 
 def frozen_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved binary model: scaler and forest read from their tables."""
-    prefer_jit_sized_methods(spark)
     return forest_from_tables(tables.forest_nodes(spark, data_dir), tables.scaler_stats(spark, data_dir))

@@ -1,12 +1,13 @@
 """Jobs that apply the saved binary model (the frozen forest and its scaler) to stored records.
 
-Scoring is a projection of compiled tree expressions (see
+Scoring works row by row with the broadcast model (see
 :mod:`rarewatch.operators.forest`): it adds no shuffle, so each job's cost is
 its scan plus, where it groups, one partially aggregated shuffle.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from rarewatch.functions.features import scorable
 from rarewatch.operators import forest
 from rarewatch.operators.evaluation import binary_evaluation
 from rarewatch.operators.scoring import score, split_scorable, threat_probability, with_alerts
-from rarewatch.plans.common import frozen_model, prefer_jit_sized_methods
+from rarewatch.plans.common import frozen_model
 from rarewatch.session import run_folder
 from rarewatch.sources import tables
 from rarewatch.schema import SERVED_THRESHOLD
@@ -26,7 +27,9 @@ def score_batch_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
     """record_id, raw_prediction, probability and prediction for every scorable record."""
     model = frozen_model(spark, data_dir)
     rows = split_scorable(tables.records(spark, data_dir)).scorable
-    return score(model, rows).select("record_id", "raw_prediction", "probability", "prediction")
+    return score(model, rows).select(
+        "record_id", vector_to_array("raw_prediction").alias("raw_prediction"), vector_to_array("probability").alias("probability"), "prediction"
+    )
 
 
 def scored_alerts(spark: SparkSession, data_dir: str, threshold: float = SERVED_THRESHOLD):
@@ -152,7 +155,6 @@ def evaluate_saved_model(spark: SparkSession, table_path: str, model_path: str)
     """n_scored, n_unscorable, accuracy % and weighted F1 of any saved binary model
     (frozen or trained) over a stored table; only scorable rows reach the model."""
     model = forest.load_model(model_path)
-    prefer_jit_sized_methods(spark)
     split = split_scorable(tables.read_parquet(spark, table_path))
     n_unscorable = split.set_aside_count()
     scored = score(model, split.scorable.withColumn("truth", L.binary_label()))
@@ -166,7 +168,7 @@ def frozen_model_roundtrip_at(spark: SparkSession, data_dir: str, model_path: st
     forest.save_model(frozen_model(spark, data_dir), model_path)
     loaded = forest.load_model(model_path)
     rows = split_scorable(tables.records(spark, data_dir)).scorable
-    return score(loaded, rows).select("record_id", "probability")
+    return score(loaded, rows).select("record_id", vector_to_array("probability").alias("probability"))
 
 
 def frozen_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

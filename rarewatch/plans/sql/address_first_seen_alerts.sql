@@ -15,7 +15,7 @@ leaves AS (
   FROM walk w JOIN forest_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   WHERE n.left_child < 0),
 scores AS (
-  -- trees summed in tree order, as the compiled forest adds them
+  -- trees summed in tree order, as the saved forest adds them
   SELECT record_id, list_sum(list(safe_share ORDER BY tree_id)) AS raw0,
          list_sum(list(threat_share ORDER BY tree_id)) AS raw1, count(*) AS n_trees
   FROM leaves GROUP BY record_id),

@@ -19,15 +19,13 @@ from pyspark.sql import SparkSession
 # partition counts from runtime sizes, splits skewed join partitions, and
 # coalesces small shuffle partitions towards the advisory size. Stream state
 # (per address, per window) lives in RocksDB off the JVM heap, so it can grow
-# with the number of addresses. The codegen limit keeps generated methods
-# small enough for the JIT (see plans.common).
+# with the number of addresses.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

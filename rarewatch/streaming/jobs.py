@@ -48,7 +48,7 @@ def tolerant(model: PipelineModel) -> PipelineModel:
     """A copy of ``model`` whose feature assemblers pass missing values through instead of failing.
 
     Used where every message is scored and the output for unscorable ones is
-    discarded; the compiled frozen forest needs no change.
+    discarded.
     """
     stages = [
         st.copy({st.handleInvalid: "keep"}) if isinstance(st, VectorAssembler) else st for st in model.stages

@@ -1,4 +1,4 @@
-"""The compiled frozen forest against a plain tree walk, model persistence, and training laws."""
+"""The saved forest against a plain tree walk, model persistence, and training laws."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def walk(nodes, stds, row):
 
 
 @pytest.mark.parametrize("where", ["sf0.001", "odd"])
-def test_compiled_forest_equals_tree_walk(spark, sf0001, odd_dir, where):
+def test_saved_forest_equals_tree_walk(spark, sf0001, odd_dir, where):
     data_dir = sf0001 if where == "sf0.001" else odd_dir
     node_rows = pq.read_table(os.path.join(data_dir, "forest_nodes.parquet")).to_pylist()
     nodes = {}
@@ -68,6 +68,42 @@ def test_saved_model_scores_identically(spark, sf0001, tmp_path):
     assert a.count() == rows.count()
 
 
+def search_trees(spark, depth: int, n_trees: int):
+    """Full binary trees over feature ``day``, numbered level by level; leaf i holds the days from i to i + 1."""
+    level = F.floor(F.log2(F.col("id") + 1)).cast("int")
+    first, width = F.pow(2, level) - 1, F.pow(2, depth - level)
+    inner = F.when(level < depth, F.lit(True))
+    place = F.when(level == depth, F.col("id") - first)
+    return spark.range(2 ** (depth + 1) - 1).join(spark.range(n_trees).select(F.col("id").alias("tree_id"))).select(
+        F.col("tree_id").cast("int"), F.col("id").cast("int").alias("node_id"), F.lit(0.0).alias("prediction"), F.lit(0.0).alias("impurity"), F.lit(None).cast("double").alias("gain"),
+        F.coalesce(F.when(inner, 2 * F.col("id") + 1), F.lit(-1)).cast("int").alias("left_child"),
+        F.coalesce(F.when(inner, 2 * F.col("id") + 2), F.lit(-1)).cast("int").alias("right_child"),
+        F.when(inner, F.lit(1)).alias("feature_index"), F.when(inner, (F.col("id") - first + 0.5) * width - 0.5).alias("threshold"),
+        F.array(F.coalesce(place, F.lit(0.0)), F.lit(2.0**depth) - F.coalesce(place, F.lit(0.0))).alias("class_counts"),
+    )
+
+
+def test_forest_of_over_200_000_nodes(spark):
+    nodes, scaler = search_trees(spark, 14, 8), spark.createDataFrame([(i, 1.0) for i in range(8)], "feature_index int, std double")
+    assert nodes.count() > 200_000
+    days = spark.range(0, 2**14, 37).select(*[F.col("id").cast("int").alias(f) for f in FEATURES])
+    got = score(forest.forest_from_tables(nodes, scaler), days).select("day", vector_to_array("probability")[0].alias("p")).collect()
+    assert len(got) == 443 and all(r.p == pytest.approx(r.day / 2**14) for r in got)
+
+
+def test_tree_of_500_levels(spark):
+    rows = []
+    for level in range(500):
+        rows.append((0, 2 * level, 0.0, 0.0, None, 2 * level + 1, 2 * level + 2, 1, float(level), [1.0, 1.0]))
+        rows.append((0, 2 * level + 1, 0.0, 0.0, None, -1, -1, None, None, [float(level), 500.0 - level]))
+    rows.append((0, 1000, 0.0, 0.0, None, -1, -1, None, None, [500.0, 0.0]))
+    nodes = spark.createDataFrame(rows, search_trees(spark, 1, 1).schema)
+    scaler = spark.createDataFrame([(i, 0.0 if i else 1.0) for i in range(1, 8)] + [(0, 1.0), (1, 1.0)], "feature_index int, std double")
+    days = spark.range(0, 501, 20).select(*[F.col("id").cast("int").alias(f) for f in FEATURES])
+    got = score(forest.forest_from_tables(nodes, scaler), days).select("day", vector_to_array("probability")[0].alias("p")).collect()
+    assert len(got) == 26 and all(r.p == pytest.approx(r.day / 500) for r in got)
+
+
 def test_feature_importance_sums_to_one(spark, sf0001):
     imp = plans_frozen.feature_importance(spark, sf0001).collect()
     assert len(imp) == 8 and sum(r.importance for r in imp) == pytest.approx(1.0)

@@ -145,9 +145,3 @@ def test_fan_out_waits_for_the_first_query_to_stop(spark, sf0001, tmp_path):
     run_until_any_stops(spark, queries)
     assert any(not q.isActive for q in queries)
     wait_all(queries)
-
-
-def test_tolerant_copy_leaves_the_compiled_forest_alone(model):
-    copy = jobs.tolerant(model)
-    assert [type(s) for s in copy.stages] == [type(s) for s in model.stages]
-    assert copy.stages[1] is model.stages[1]
