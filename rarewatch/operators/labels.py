@@ -42,6 +42,14 @@ def known_threat_filter(df: DataFrame, safe: str = SAFE_LABEL, label: str = "lab
     return df.filter(L.names_threat(label, safe))
 
 
+def threat_watchlist(records: DataFrame, safe: str = SAFE_LABEL) -> DataFrame:
+    """address, n_records and n_threat of every address with at least one record whose label names a threat."""
+    counts = records.where(F.col("address").isNotNull()).groupBy("address").agg(
+        F.count("*").alias("n_records"), F.count_if(L.names_threat("label", safe)).alias("n_threat")
+    )
+    return counts.where("n_threat > 0")
+
+
 def class_counts(records: DataFrame, safe: str = SAFE_LABEL) -> DataFrame:
     """One row: n_threat and n_safe, counted in a single pass."""
     safe_row = L.is_safe("label", safe)

@@ -9,12 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarewatch.functions.alerts import alerts, certainty, status
 from rarewatch.functions.features import feature_array, first_bad, n_bad, scorable
-from rarewatch.schema import SERVED_THRESHOLD
+from rarewatch.schema import FEATURES, SAFE_LABEL, SERVED_THRESHOLD
 
 
 @dataclass
@@ -57,8 +58,6 @@ def threat_probability(scored: DataFrame) -> F.Column:
     dtype = scored.schema["probability"].dataType.typeName()
     if dtype == "array":
         return F.col("probability")[1]
-    from pyspark.ml.functions import vector_to_array
-
     return vector_to_array(F.col("probability"))[1]
 
 
@@ -70,6 +69,22 @@ def with_alerts(scored: DataFrame, threshold: float = SERVED_THRESHOLD) -> DataF
     )
 
 
+def name_families(rows: DataFrame, families: PipelineModel, keep: list[str], safe: str = SAFE_LABEL) -> DataFrame:
+    """The kept columns with the most likely threat family of each scorable row, and its share among all families.
+
+    families is a fitted multiclass pipeline: label index, assembler and forest. The rows' own labels play no
+    part. The safe label doesn't count; if the model sees nothing but that, family and share are null. Ties go to
+    the more frequent label.
+    """
+    index, *scorers = families.stages
+    scored = PipelineModel(stages=scorers).transform(rows.select(*dict.fromkeys([*keep, *FEATURES])))
+    threats = F.array(*[F.struct(vector_to_array("probability")[i].alias("p"), F.lit(-i), F.lit(name).alias("family")) for i, name in enumerate(index.labels) if name != safe])
+    total = F.aggregate("_threats", F.lit(0.0), lambda sum_, t: sum_ + t["p"])
+    top = scored.select(*keep, threats.alias("_threats")).select(*keep, F.array_max("_threats").alias("_top"), total.alias("_total"))
+    some = F.col("_total") > 0
+    return top.select(*keep, F.when(some, F.col("_top.family")).alias("family"), F.when(some, F.col("_top.p") / F.col("_total")).alias("family_share"))
+
+
 def alert_view(scored_with_alerts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """address, label, Status, Certainty for every scored row, safe rows included."""
     keys = keys or []

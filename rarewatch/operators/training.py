@@ -26,14 +26,16 @@ from rarewatch.schema import DEFAULT_SEED, FEATURES, SAFE_LABEL
 FOREST_SETTINGS = dict(maxDepth=5, maxBins=32, impurity="gini", subsamplingRate=1.0, bootstrap=True, featureSubsetStrategy="sqrt")
 
 
-def binary_pipeline(num_trees: int = 100, seed: int = DEFAULT_SEED, features: list[str] = FEATURES) -> Pipeline:
+def binary_pipeline(
+    num_trees: int = 100, seed: int = DEFAULT_SEED, features: list[str] = FEATURES, max_depth: int = FOREST_SETTINGS["maxDepth"]
+) -> Pipeline:
     """Assemble the features in order, scale by standard deviation (no centring), fit the forest."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True),
             RandomForestClassifier(
-                featuresCol="features", labelCol="binary_label", numTrees=num_trees, seed=seed, **FOREST_SETTINGS
+                featuresCol="features", labelCol="binary_label", numTrees=num_trees, seed=seed, **{**FOREST_SETTINGS, "maxDepth": max_depth}
             ),
         ]
     )
@@ -48,7 +50,8 @@ class BinaryTraining:
 
 
 def train_binary(
-    records: DataFrame, num_trees: int = 100, seed: int = DEFAULT_SEED, safe: str = SAFE_LABEL, checkpoint: bool = True
+    records: DataFrame, num_trees: int = 100, seed: int = DEFAULT_SEED, safe: str = SAFE_LABEL, checkpoint: bool = True,
+    max_depth: int = FOREST_SETTINGS["maxDepth"],
 ) -> BinaryTraining:
     """Undersample safe rows to the threat count and fit scaler and forest on the kept rows.
 
@@ -67,7 +70,7 @@ def train_binary(
     counts = balanced.agg(
         F.count_if(F.col("binary_label") == 1).alias("n_threat"), F.count_if(F.col("binary_label") == 0).alias("n_safe")
     ).collect()[0]
-    model = binary_pipeline(num_trees, seed).fit(balanced)
+    model = binary_pipeline(num_trees, seed, max_depth=max_depth).fit(balanced)
     return BinaryTraining(model, int(counts.n_threat), int(counts.n_safe), int(n_set_aside))
 
 

@@ -15,6 +15,7 @@ from rarewatch.functions.features import scorable
 from rarewatch.operators import training as ops
 from rarewatch.operators.evaluation import binary_evaluation
 from rarewatch.operators.scoring import with_alerts
+from rarewatch.operators.validation import backtest_by_year, tune_binary
 from rarewatch.schema import DEFAULT_SEED
 from rarewatch.session import run_folder
 from rarewatch.sources import tables
@@ -84,3 +85,19 @@ def multiclass_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_label"),
         vector_to_array(F.col("probability")).alias("probability"),
     )
+
+
+def backtest_binary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the binary model, trained on the past, catches the threats of each following year."""
+    return backtest_by_year(tables.records(spark, data_dir))
+
+
+def tune_binary_forest_to(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Choose the forest's size and depth, save the winner (replacing ``model_path``) and return how the candidates did."""
+    tuned = tune_binary(tables.records(spark, data_dir))
+    tuned.model.write().overwrite().save(model_path)
+    return tuned.report
+
+
+def tune_binary_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tune_binary_forest_to(spark, data_dir, f"{run_folder(spark, 'tuned_model')}/model")

@@ -25,7 +25,7 @@ from rarewatch.functions import labels as L
 from rarewatch.functions.features import scorable
 from rarewatch.operators.labels import known_threat_filter
 from rarewatch.operators.messages import decode_messages, split_messages
-from rarewatch.operators.scoring import with_alerts
+from rarewatch.operators.scoring import name_families, with_alerts
 from rarewatch.schema import RECORD_COLUMNS, SAFE_LABEL, SERVED_THRESHOLD
 from rarewatch.streaming.sinks import console_view, parquet_archive, running_aggregate
 
@@ -111,6 +111,19 @@ def start_alert_archive(
     ]
 
 
+def start_named_alerts(
+    messages: DataFrame, model: PipelineModel, families: PipelineModel, archive: str, checkpoints: str,
+    trigger: Trigger = Trigger(), threshold: float = SERVED_THRESHOLD,
+) -> StreamingQuery:
+    """Archive the messages that the binary model flags, each with the most likely threat family.
+
+    Only flagged messages reach the family model.
+    """
+    flagged = scored_messages(messages, model, threshold)[0].filter(F.col("is_alert"))
+    named = name_families(flagged, families, ["partition", "offset", "timestamp", "address", "Certainty"])
+    return parquet_archive(named, archive, _ckpt(checkpoints, "named"), trigger.available_now, trigger.processing_time)
+
+
 def start_threat_archive(
     messages: DataFrame, archive: str, checkpoints: str, trigger: Trigger = Trigger(), live_view: bool = True,
     safe: str = SAFE_LABEL,
@@ -129,6 +142,29 @@ def start_threat_archive(
     return queries
 
 
+# Tasks that share the messages of one address when they are joined with a large watchlist.
+ADDRESS_SPLITS = 8
+
+
+def watchlist_alerts(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Messages whose address is on the watchlist, with what the list says about it.
+
+    The watchlist is a stored table of address, n_records and n_threat, one row per address. Spark broadcasts
+    it if it is small. If not, both sides are shuffled by address and one of a few splits, so that the messages
+    of a very busy address don't all go to one task. Addresses compare exactly.
+    """
+    decoded = decode_messages(messages, keep=("partition", "offset", "timestamp"))
+    split = F.pmod(F.xxhash64("partition", "offset"), F.lit(ADDRESS_SPLITS))
+    listed = watchlist.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_SPLITS - 1)))).withColumn("split", F.col("split").cast("long"))
+    joined = decoded.withColumn("split", split).join(listed, ["address", "split"])
+    return joined.select("partition", "offset", "timestamp", "address", "label", "n_records", "n_threat")
+
+
+def start_watchlist_alerts(messages: DataFrame, watchlist: DataFrame, archive: str, checkpoints: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Archive every message whose address is on the stored watchlist; no model is involved."""
+    return parquet_archive(watchlist_alerts(messages, watchlist), archive, _ckpt(checkpoints, "watchlist"), trigger.available_now, trigger.processing_time)
+
+
 # -- running aggregates (update mode into upsert logs) ----------------------
 
 def alert_window_counts(messages: DataFrame, model: PipelineModel, window: str = "10 minutes",

@@ -145,3 +145,24 @@ def test_fan_out_waits_for_the_first_query_to_stop(spark, sf0001, tmp_path):
     run_until_any_stops(spark, queries)
     assert any(not q.isActive for q in queries)
     wait_all(queries)
+
+
+def test_watchlist_alerts_match_addresses_exactly_once(spark, tmp_path):
+    from rarewatch.operators.labels import threat_watchlist
+    from rarewatch.schema import MESSAGE_SCHEMA
+
+    records = spark.createDataFrame(
+        [("a", "white"), ("a", "wolf"), ("a", None), ("b", "white"), ("b", None), ("é ", "White"), (None, "wolf")], "address string, label string"
+    )
+    threat_watchlist(records).write.parquet(str(tmp_path / "list"))
+    watchlist = spark.read.parquet(str(tmp_path / "list"))
+    payloads = ['{"address":"a","label":"white"}', '{"address":"a"}', '{"address":"A"}', '{"address":"b"}', '{"address":"é "}', '{"address":"é"}', "{}", "junk", None]
+    folder, archive, ckpt = (str(tmp_path / x) for x in ("landing", "archive", "ckpt"))
+    for part in (0, 1):  # the second part redelivers the messages of the first one
+        rows = [(None, None if p is None else bytearray(p.encode()), "t", part, i, None, 0) for i, p in enumerate(payloads)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(folder)
+        for _ in range(2):
+            wait_all([jobs.start_watchlist_alerts(landed_topic_stream(spark, folder), watchlist, archive, ckpt, ONCE)])
+    got = sorted((r.partition, r.offset, r.address, r.label, r.n_records, r.n_threat) for r in spark.read.parquet(archive).collect())
+    once = [(0, "a", "white", 3, 1), (1, "a", None, 3, 1), (4, "é ", None, 1, 1)]
+    assert got == [(part, *row) for part in (0, 1) for row in once]
