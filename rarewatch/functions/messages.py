@@ -26,8 +26,8 @@ def payload_text(value: str | Column = "value") -> Column:
 
 
 def decode(value: str | Column = "value") -> Column:
-    """The record struct decoded from a message value."""
-    return F.from_json(payload_text(value), RECORD_SCHEMA)
+    """The record struct decoded from a message value; null unless the value is one complete JSON object."""
+    return F.when(~is_not_object(value), F.from_json(payload_text(value), RECORD_SCHEMA))
 
 
 def is_blank(value: str | Column = "value") -> Column:

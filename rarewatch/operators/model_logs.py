@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarewatch.functions import labels as L
-from rarewatch.functions.alerts import alerts, certainty
+from rarewatch.functions.alerts import alerts, certainty, status
 from rarewatch.operators.prefix import running_before
 from rarewatch.schema import SAFE_LABEL, SERVED_THRESHOLD
 
@@ -135,19 +135,19 @@ def weighted_f1_by_model(prepared: DataFrame) -> DataFrame:
 
 
 def threshold_alerts(logs: DataFrame, threshold: float = SERVED_THRESHOLD) -> DataFrame:
-    """Every log row with two probability slots, repeats included, with its 32-bit Certainty and Status."""
-    from rarewatch.functions.alerts import status
+    """Every log row of the binary models, repeats included, with its 32-bit Certainty and Status.
 
+    A row belongs to one if its probability has two slots, or if it is null and the model has other rows with two.
+    """
     c = certainty(F.col("probability")[1])
-    return logs.filter(F.size("probability") == 2).select(
-        "record_id", "model", "scored_at", c.alias("Certainty"), status(c, threshold).alias("Status")
-    )
+    two_slots = F.size("probability") == 2
+    binary = logs.where(two_slots).select("model").distinct()
+    rows = logs.where(two_slots | F.col("probability").isNull()).join(binary, "model", "left_semi")
+    return rows.select("record_id", "model", "scored_at", c.alias("Certainty"), status(c, threshold).alias("Status"))
 
 
 def alert_view(prepared: DataFrame, model: str, threshold: float = SERVED_THRESHOLD) -> DataFrame:
     """Every row of one binary model with address, label, Status and Certainty."""
-    from rarewatch.functions.alerts import status
-
     c = certainty(F.col("probability")[1])
     return prepared.filter(F.col("model") == F.lit(model)).select(
         "record_id", "scored_at", "address", "label", status(c, threshold).alias("Status"), c.alias("Certainty")

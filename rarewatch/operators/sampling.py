@@ -20,6 +20,8 @@ from rarewatch.operators.prefix import chunk_bits, hash_chunk, running_before
 from rarewatch.schema import DEFAULT_SEED, SAFE_LABEL
 
 KEY_BITS = 63
+# Equal rows that one task numbers at a time.
+COPIES_PER_BLOCK = 100_000
 
 
 def undersample_majority(
@@ -150,3 +152,20 @@ def mix_capped_sample(
     """A class-capped sample in seeded random order, with its 0-based ``position``."""
     chosen, size = capped_class_sample_sized(records, n, seed, safe, key)
     return positions(chosen.drop("side"), seed, "mix_order", key, n_rows=size)
+
+
+def with_content_keys(rows: DataFrame, key: str = "row_key") -> DataFrame:
+    """Adds a unique key that depends on the content alone: a digest of all columns and the number of the copy.
+
+    For rows that come without a key, such as lines of CSV files. However the files are split or ordered,
+    the same rows get the same keys. Equal rows are counted, then numbered in blocks, so many copies of one
+    row don't meet in one task.
+    """
+    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    digest = F.md5(F.to_json(F.struct(*[F.col(c) for c in rows.columns])))
+    last = F.floor((F.col("_copies") - 1) / COPIES_PER_BLOCK)
+    blocks = counts.select("*", digest.alias("_digest"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_block"))
+    first = F.col("_block") * COPIES_PER_BLOCK
+    copies = F.sequence(first, F.least(first + COPIES_PER_BLOCK, F.col("_copies")) - 1)
+    numbered = blocks.repartition("_digest", "_block").select(*rows.columns, "_digest", F.explode(copies).alias("_copy"))
+    return numbered.select(F.concat_ws("-", "_digest", "_copy").alias(key), *rows.columns)

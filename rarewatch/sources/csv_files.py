@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rarewatch.schema import RECORD_COLUMNS, RECORD_SCHEMA
 
-_COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
 def _missing_path(exc: AnalysisException, path: str) -> None:
@@ -35,7 +35,7 @@ def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -
 def _read_records_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     return (
         spark.read.schema(RECORD_SCHEMA)
-        .options(**_COMMON)
+        .options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("multiLine", str(multi_line).lower())
         .option("recursiveFileLookup", "true")
@@ -47,7 +47,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV files with column types inferred from the data (one extra pass)."""
     try:
         return (
-            spark.read.options(**_COMMON)
+            spark.read.options(**CSV_OPTIONS)
             .option("inferSchema", "true")
             .option("recursiveFileLookup", "true")
             .csv(path)
@@ -63,7 +63,7 @@ def write_records_csv(df: DataFrame, path: str, columns: list[str] = RECORD_COLU
     (
         df.select(*columns)
         .write.mode("overwrite")
-        .options(**_COMMON)
+        .options(**CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rarewatch.schema import MESSAGE_SCHEMA, RECORD_TOPIC
+from rarewatch.schema import MESSAGE_SCHEMA, RECORD_SCHEMA, RECORD_TOPIC
+from rarewatch.sources.csv_files import CSV_OPTIONS
 
 
 def kafka_topic_stream(
@@ -53,6 +54,14 @@ def file_table_stream(spark: SparkSession, folder: str, schema: StructType, max_
     return reader.parquet(folder)
 
 
+def csv_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Headered CSV record files read as a stream as they arrive, bound by position like read_records_csv."""
+    reader = spark.readStream.schema(RECORD_SCHEMA).options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(folder)
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = RECORD_TOPIC) -> None:
     """Send a batch of (key, value) messages to a topic."""
     (
