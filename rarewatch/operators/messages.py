@@ -19,9 +19,14 @@ from rarewatch.schema import FEATURES, RECORD_COLUMNS
 OFFSETS_PER_CHUNK = 1_000_000
 
 
+def _decoded_once() -> F.Column:
+    """The record struct of a message, from a generator. Filters on its fields stay behind that, so each payload is parsed once."""
+    return F.explode(F.array(decode("value"))).alias("_r")
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """The kept message columns followed by the ten decoded record columns."""
-    return messages.select(*keep, decode("value").alias("_r")).select(
+    return messages.select(*keep, _decoded_once()).select(
         *keep, *[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS]
     )
 
@@ -41,7 +46,7 @@ def split_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "o
     The two outputs partition the input: a message is quarantined exactly when
     a feature decodes to null or NaN.
     """
-    decoded = messages.select(*keep, "value", decode("value").alias("_r")).select(
+    decoded = messages.select(*keep, "value", _decoded_once()).select(
         *keep, "value", *[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS]
     )
     ok = scorable()
