@@ -15,8 +15,8 @@ steps that keep hot passages and large groups of copies cheap, without dropping
 5. In each list all members are compared with one hub, the class that shares most with others. That
    joins a group of near copies in as many comparisons as it has members. Then only members of
    different components are left to compare; hubs go on until those pairs are few. What a class has
-   in common with a large component as a whole then ends most of its pairs with the members, and the
-   pairs left are all compared.
+   in common with a large component as a whole then ends most of its pairs with the members. So does what
+   it differs from its hub in, unless other classes differ in the same way. The pairs left are compared.
 6. A pair is first judged by the sketch of its union, then by its full sets.
 
 Step 2 and 3 use the number of common sketch values that a linked pair reaches but for a chance of
@@ -131,6 +131,26 @@ def _crowd_reaches(lists: DataFrame, sets: DataFrame) -> DataFrame:
     return common.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("crowd", _reach(F.col("shared"), F.col("n"))))).alias("reaches"))
 
 
+def _differences(lists: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, hub, excess, held) of the classes in the lists that have a hub.
+
+    Two sets are similar if they differ in few enough shingles, which is a matter of their sizes. Both differ from
+    a common hub, and they differ from each other in all these shingles but those where both deviate alike.
+    excess is what a class's own differences exceed its part of the limit by, and held counts those that any
+    other class of that hub has too. So near copies with changes of their own need no comparison.
+    """
+    placed = lists.select("node").distinct().join(hubs, "node")
+    hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    both = placed.join(sets, "node").join(hub_sets, "hub")
+    deviation = F.concat(F.array_except("shingles", "hub_shingles"), F.array_except("hub_shingles", "shingles"))
+    both = stored(both.select("node", "hub", F.size("shingles").alias("n"), deviation.alias("differs")), "differences")
+    entries = both.select("node", "hub", F.explode("differs").alias("value"))
+    shared = entries.groupBy("hub", "value").agg(F.count("*").alias("holders")).where("holders > 1").select("hub", "value")
+    held = entries.join(shared, ["hub", "value"]).groupBy("node").agg(F.count("*").alias("held"))
+    excess = (100 + SIMILAR_PCT) * F.size("differs") - (100 - SIMILAR_PCT) * F.col("n")
+    return both.join(held, "node", "left").select("node", F.col("hub").alias("common_hub"), excess.alias("excess"), F.coalesce("held", F.lit(0)).alias("held"))
+
+
 def _pairs_between_components(lists: DataFrame) -> DataFrame:
     """The pairs (a, b) of different components that share a list and may be similar by their sizes and reaches.
 
@@ -142,6 +162,8 @@ def _pairs_between_components(lists: DataFrame) -> DataFrame:
     fit = "a.value = b.value AND a.component < b.component AND a.n <= b.reach AND b.n <= a.reach"
     if "reaches" in lists.columns:
         fit += " AND a.n <= coalesce(b.reaches[a.component], b.reach) AND b.n <= coalesce(a.reaches[b.component], a.reach)"
+    if "common_hub" in lists.columns:
+        fit += f" AND coalesce(a.common_hub != b.common_hub OR a.excess + b.excess <= {2 * (100 + SIMILAR_PCT)} * least(a.held, b.held), true)"
     once = F.array_min(F.array_intersect("a.values", "b.values")) == F.col("a.value")
     return a.join(b, F.expr(fit) & once).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
@@ -155,7 +177,7 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
     lists = lists.join(stored(_with_reach(sets), "reaches"), "node").withColumn("component", F.col("node"))
     bounds = lists.groupBy("value").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
     lists = stored(lists.join(bounds, "value").where("reach >= least AND n <= most").drop("least", "most"), "inverted-lists")
-    found, budget = None, PAIRS_PER_ENTRY * lists.count()
+    found, own_hubs, budget = None, None, PAIRS_PER_ENTRY * lists.count()
     while True:
         per_part = lists.groupBy("value", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
         per_list = per_part.groupBy("value").agg(
@@ -171,11 +193,15 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
             if found is not None:
                 lists = stored(lists, "last-lists")
                 lists = lists.join(stored(_crowd_reaches(lists, sets), "crowd-reaches"), "node", "left")
+                lists = lists.join(stored(_differences(lists, own_hubs, sets), "hub-differences"), "node", "left")
             links = _confirmed(_pairs_between_components(lists), classes, sets)
             return links if found is None else found.unionByName(links)
         budget *= MORE_PAIRS
         hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "node", "component")).alias("hub"))
         lists = stored(lists.join(hubs, "value"), "hub-lists")
+        # The hub that a class meets in most lists.
+        met = lists.groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("n"))
+        own_hubs = stored(met.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")), "own-hubs")
         pairs = lists.where("component != hub.component").select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
         links = _confirmed(pairs, classes, sets)
         parts = components(links if found is None else found.unionByName(links))
