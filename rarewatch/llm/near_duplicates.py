@@ -12,11 +12,12 @@ steps that keep hot passages and large groups of copies cheap, without dropping
    that thousands of documents quote is common, so it doesn't bring those documents together.
 4. For what is left, full sets tell how many shingles a class shares with any other. That bounds its
    similarity to a partner by the partner's size, and ends most classes that only share a passage.
-5. In each list all members are compared with one hub, the class that shares most with others. That
-   joins a group of near copies in as many comparisons as it has members. Then only members of
-   different components are left to compare; hubs go on until those pairs are few. What a class has
-   in common with a large component as a whole then ends most of its pairs with the members. So does what
-   it differs from its hub in, unless other classes differ in the same way. The pairs left are compared.
+5. Each list has a hub, the class that shares most with others, and each class is compared with the hub
+   that it meets most. That joins a group of near copies in as many comparisons as it has members.
+   Then only members of different components are left to compare; hubs go on until those pairs are few.
+   What a class has in common with a large component as a whole then ends most of its pairs with the
+   members. So does what it differs from its hub in, unless other classes differ in the same way. The
+   pairs left are all compared.
 6. A pair is first judged by the sketch of its union, then by its full sets.
 
 Step 2 and 3 use the number of common sketch values that a linked pair reaches but for a chance of
@@ -139,7 +140,7 @@ def _differences(lists: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFram
     excess is what a class's own differences exceed its part of the limit by, and held counts those that any
     other class of that hub has too. So near copies with changes of their own need no comparison.
     """
-    placed = lists.select("node").distinct().join(hubs, "node")
+    placed = lists.select("node").distinct().join(hubs.select("node", "hub"), "node")
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     both = placed.join(sets, "node").join(hub_sets, "hub")
     deviation = F.concat(F.array_except("shingles", "hub_shingles"), F.array_except("hub_shingles", "shingles"))
@@ -197,18 +198,18 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
             links = _confirmed(_pairs_between_components(lists), classes, sets)
             return links if found is None else found.unionByName(links)
         budget *= MORE_PAIRS
-        hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "node", "component")).alias("hub"))
-        lists = stored(lists.join(hubs, "value"), "hub-lists")
-        # The hub that a class meets in most lists.
-        met = lists.groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("n"))
-        own_hubs = stored(met.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")), "own-hubs")
-        pairs = lists.where("component != hub.component").select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
+        # The first hubs share most with others; should another round be needed, it tries others.
+        order = F.col("weight") if found is None else F.xxhash64("node", F.lit(budget))
+        hubs = lists.groupBy("value").agg(F.max(F.struct(order.alias("order"), "node", "component")).alias("hub"))
+        # A class is compared with the hub that it meets in most lists.
+        met = lists.join(hubs, "value").groupBy("node", "component", "hub.node", "hub.component").agg(F.count("*").alias("n")).toDF("node", "component", "hub", "hub_component", "n")
+        own_hubs = stored(met.groupBy("node", "component").agg(F.max(F.struct("n", "hub", "hub_component")).alias("h")).select("node", "component", "h.hub", "h.hub_component"), "own-hubs")
+        pairs = own_hubs.where("component != hub_component").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
         links = _confirmed(pairs, classes, sets)
         parts = components(links if found is None else found.unionByName(links))
         # A component is as well described by links to its smallest node.
         found = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        # All pairs of a hub within its list are judged now, so it leaves the list.
-        rest = lists.where("node != hub.node").select("value", "node", "weight", "n", "reach")
+        rest = lists.select("value", "node", "weight", "n", "reach")
         rest = rest.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
         lists = stored(rest, "inverted-lists")
 
