@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from rarewatch.sources.tables import read_table
 
+# The rest of a tag. If a quote never closes, the tag ends at the next ">"; without any, at the end of the page. Nothing is
+# tried twice, so the time stays linear in the length of the page.
+REST = r"(?>(?:\"[^\"]*+\"|'[^']*+'|[^>\"']++)*+>|[^>]*+(?:>|\Z))"
 PIECE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|select|svg|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|select|svg|iframe)\b{REST}.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{REST})|<[!?][^>]*+(?:>|\Z)|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -192,13 +195,15 @@ class BoostedTrees:
 
 
 def train_page_model(pages: DataFrame, html: str = "html", sample_pages: int = 600) -> BoostedTrees:
-    """Trees fitted to at most sample_pages random pages that mark their main text with an article or main element.
+    """Trees fitted to at most sample_pages random, distinct pages that mark their main text with an article or main element.
 
     Half of the elements hide the words that name content, so pages without such names are judged by
     their text. Without a marked page, the trees fall back to long text with few links outside page furniture.
     """
-    marked = pages.select(F.col(html).alias("html")).where(F.lower("html").rlike("<(article|main)[ >]"))
-    rows = marked.orderBy(F.xxhash64("html")).limit(sample_pages).collect()
+    marked = pages.select(F.col(html).alias("html")).where(F.lower("html").rlike("<(article|main)[ >]")).withColumn("h", F.xxhash64("html"))
+    # Hashes alone choose the sample, so no more than its own pages ever reach the driver.
+    chosen = [r.h for r in marked.select("h").distinct().orderBy("h").limit(sample_pages).collect()]
+    rows = marked.where(F.col("h") <= chosen[-1]).groupBy("h").agg(F.min("html").alias("html")).orderBy("h").collect() if chosen else []
     rng = np.random.default_rng(7)
     x, y = [], []
     for row in rows:
