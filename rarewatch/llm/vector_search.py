@@ -9,6 +9,7 @@ and only pairs that could still enter the top k are computed in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarewatch.llm.common import stored
+from rarewatch.session import run_folder
 from rarewatch.sources.tables import read_table
 
 SEGMENTS = (4, 16)
 # Queries sent to all tasks at once, and vectors that a task compares with them at once.
 QUERY_BLOCK, VECTOR_BLOCK = 4096, 2048
+RESULTS = "query_id long, vec_id long, score long"
 
 
 def _matrix(rows: list[list[int]], width: int) -> np.ndarray:
@@ -107,24 +110,16 @@ def top_k_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
             q, vec_id, score = search_block(ids, matrix, blocks(), k)
             yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(vec_id), pa.array(score.astype(np.int64))], ["query_id", "vec_id", "score"])
 
-        return rows.mapInArrow(find, "query_id long, vec_id long, score long")
+        return rows.mapInArrow(find, RESULTS)
 
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
-    block: list = []
-
-    def flush() -> None:
-        nonlocal found, block
+    path = run_folder(spark, "search-results")
+    spark.createDataFrame([], RESULTS).write.parquet(path)
+    # The driver holds one block of queries at a time; its results are written before the next one is read.
+    asked_rows = asked.toLocalIterator()
+    while block := list(islice(asked_rows, QUERY_BLOCK)):
         width = max(len(r.v) for r in block)
-        found = found.unionByName(search(np.array([r.vec_id for r in block]), _matrix([r.v for r in block], width)))
-        block = []
-
-    # The driver holds one block of queries at a time and sends it to every task.
-    for row in asked.toLocalIterator():
-        block.append(row)
-        if len(block) == QUERY_BLOCK:
-            flush()
-    if block:
-        flush()
+        search(np.array([r.vec_id for r in block]), _matrix([r.v for r in block], width)).write.mode("append").parquet(path)
+    found = spark.read.schema(RESULTS).parquet(path)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
