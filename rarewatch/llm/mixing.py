@@ -54,21 +54,25 @@ def mix_sources(
 ) -> DataFrame:
     """The columns of docs and ``copy`` (from 1), each document repeated to reach the target weights, in random order.
 
-    Null is a source like any other. Equal rows get equal numbers of copies. An empty table stays empty.
+    Null is a source like any other. Equal rows get equal numbers of copies. An empty table stays empty. If docs
+    has a column ``copy``, that stays as it is and the number of the copy is called ``copy_number``.
     """
     rates = source_rates(docs, source, target, flatten)
     rates = rates.withColumn("_draws", F.greatest(F.ceil(F.col("rate") / MEAN_PER_DRAW), F.lit(1)))
     rates = stored(rates.select(F.col("source").alias("_source"), "_draws", _running_sums(F.col("rate") / F.col("_draws")).alias("_sums")), "source-rates")
 
     def drawn(draw: Column) -> Column:
-        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, F.col(key), F.col(text)), 11) * F.lit(2.0**-53)
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, F.col("_doc")[key], F.col("_doc")[text]), 11) * F.lit(2.0**-53)
         return F.size(F.filter("_sums", lambda below: below <= uniform)).cast("long")
 
     copies = F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("_draws")), F.lit(0).cast("long"), lambda n, draw: n + drawn(draw))
-    met = docs.join(rates, docs[source].eqNullSafe(rates["_source"])).withColumn("_copies", copies).where("_copies > 0")
-    mixed = met.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(key), F.col("copy"), F.monotonically_increasing_id())
-    return mixed.withColumn("_place", place).orderBy("_place").select(*docs.columns, "copy")
+    # As one value, the documents' own columns can't clash with those added here.
+    whole = docs.select(F.struct("*").alias("_doc"))
+    met = whole.join(rates, F.col("_doc")[source].eqNullSafe(F.col("_source"))).withColumn("_copies", copies).where("_copies > 0")
+    mixed = met.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    place = F.xxhash64(F.lit(seed + 1), F.col("_doc")[key], F.col("_copy"), F.monotonically_increasing_id())
+    number = "copy_number" if "copy" in docs.columns else "copy"
+    return mixed.withColumn("_place", place).orderBy("_place").select("_doc.*", F.col("_copy").alias(number))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
