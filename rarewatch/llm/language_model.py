@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.llm.common import stored
@@ -59,6 +59,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = KNOWN_WORDS) -> list[Row]:
+    """At most so many of the most frequent words; words of about equal frequency come in or stay out together.
+
+    A histogram of the frequencies gives the limit first, so only the words above it reach the driver.
+    """
+    level = F.floor(F.ln("n") * 64)
+    sizes = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    fitting = [r.level for r, total in zip(sizes, accumulate(r.words for r in sizes)) if total <= most]
+    return sorted(counts.where(level >= fitting[-1]).collect(), key=lambda r: (-r.n, r.word)) if fitting else []
+
+
 class Vocabulary:
     """Ids of the known words, their classes and their log shares in them; the last id is any other word."""
 
@@ -140,7 +151,7 @@ def _step(weights: np.ndarray, sums: np.ndarray, prior: np.ndarray, rate: float
     return weights + np.clip(rate * sums[:, :CLASSES] / (sums[:, CLASSES:] * np.exp(prior) + steady), -1, 1).astype(np.float32)
 
 
-def score_texts(docs: DataFrame, held_out: Column, parts: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, parts: int = 8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per input row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     The model learns from the rows where held_out isn't true; each part of them gives one gradient step. base_score is
@@ -152,7 +163,7 @@ def score_texts(docs: DataFrame, held_out: Column, parts: int = 2, key: str = "d
     train = rows.where("NOT held_out")
     counts = stored(word_counts(train), "word-counts")
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-    known = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    known = frequent_words(counts.where(F.col("word") != F.lit(END)))
     ends = [r.n for r in counts.where(F.col("word") == F.lit(END)).collect()] or [0]
     vocabulary = Vocabulary([END, *(bytes(r.word) for r in known)], np.array([*ends, *(r.n for r in known)]), total.tokens or 0, total.words or 1)
     words = spark.sparkContext.broadcast(vocabulary)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -86,7 +87,15 @@ def test_mixture_reaches_target_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_search_matches_brute_force(spark):
+def test_mixture_leaves_columns_of_any_name_alone(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "'t' AS text", "'s' AS source", "'mine' AS copy", "id AS _copies", "-id AS _place", "'x' AS `a.b`")
+    got = mixing.mix_sources(docs)
+    assert got.columns == [*docs.columns, "copy_number"]
+    rows = got.collect()
+    assert rows and all(r["copy"] == "mine" and r["_copies"] == r.doc_id == -r["_place"] and r.copy_number >= 1 for r in rows)
+
+
+def test_search_matches_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(1)
     data = [(i, rng.normal(0, 1, 20).round(1).tolist()) for i in range(300)]
     data += [(900, None), (901, [1.0, float("nan")] * 10), (902, [None] * 20), (903, data[0][1]), (None, data[1][1])]
@@ -95,6 +104,9 @@ def test_search_matches_brute_force(spark):
     v = {i: np.floor(256 * np.array(x)) for i, x in data if i is not None and (i < 900 or i == 903)}
     want = {(q, k + 1, i, int(s)) for q in range(0, 300, 50) for k, (s, i) in enumerate(sorted(((-(v[q] @ v[i]), i) for i in v if i != q))[:5]) for s in [-s]}
     assert {tuple(r) for r in got} == want
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 4)
+    assert {tuple(r) for r in vector_search.top_k_neighbours(rows, rows.where("vec_id % 50 = 0")).collect()} == want
+    assert vector_search.top_k_neighbours(rows, rows.limit(0)).count() == 0
 
 
 def test_secrets_by_rule_and_network(spark):
@@ -128,7 +140,16 @@ def test_model_beats_word_counts_on_held_out_text(spark):
     got = language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()
     assert len(got) == 202 and {r.n_tokens for r in got if r.doc_id > 400} == {1, 3}
     held = [r for r in got if r.held_out and r.doc_id < 400]
-    assert sum(r.score for r in held) > 0.95 * sum(r.base_score for r in held)
+    # Three equally likely successors leave log10(3) a word; the model closes over half of the way from the word counts.
+    least = -sum(r.n_tokens for r in held) * np.log10(3)
+    assert sum(r.score for r in held) - least > 0.5 * (sum(r.base_score for r in held) - least)
+
+
+def test_frequent_words_stay_within_their_limit(spark):
+    counts = spark.createDataFrame([(f"w{i}".encode(), 1000 // (i + 1)) for i in range(500)], "word binary, n long")
+    got = [r.n for r in language_model.frequent_words(counts, 100)]
+    assert 80 < len(got) <= 100 and got == [1000 // (i + 1) for i in range(len(got))]
+    assert len(language_model.frequent_words(counts, 500)) == 500 and language_model.frequent_words(counts.limit(0)) == []
 
 
 def test_main_text_of_unmarked_pages(spark):
@@ -201,6 +222,19 @@ def test_short_secrets_with_a_name_or_in_a_url(spark):
     assert len([i for i in found if i < 100]) >= 80 and len([i for i in found if i >= 100]) <= 20
 
 
+def test_unclosed_tags_and_quotes_leave_no_markup():
+    read = lambda html: (lambda p: p.text(np.ones(len(p.tags), bool)))(page_text.Page(html))
+    # Deliberately broken pages, made up for the test.
+    assert read('<p>One <a title="two>three</a> four</p><p>five') == "One three four\n\nfive"
+    assert read('<p>One <a title="a > b" href=x>two</a></p>') == "One two"
+    assert read("<p>One</p><script src='x>var a;</script><p>two</p>") == "One\n\ntwo"
+    assert read("<p>3 < 4 and more</p>") == "3 < 4 and more"
+    for piece in ("<a ", "<!x", "<script ", "<a '", '<a "\'>', "<" + "a"):
+        start = time.process_time()
+        page_text.Page("<p>text</p>" + piece * 100_000)
+        assert time.process_time() - start < 8, piece
+
+
 def test_end_tag_finds_its_start_at_any_depth():
     page = page_text.Page("<nav>" + "<div>" * 300 + "menu</nav><article>story</article>")
     article = page.tags.index("article")
