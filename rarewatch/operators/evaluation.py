@@ -17,8 +17,8 @@ def _f1_term(n_c: Column, p_c: Column, tp_c: Column, n: Column) -> Column:
 
 
 def binary_evaluation(scored: DataFrame, truth: str = "truth", prediction: str = "prediction",
-                      scorable: str | None = None) -> DataFrame:
-    """n_scored, (n_unscorable), accuracy_pct (2 decimals) and f1 (4 decimals).
+                      scorable: str | None = None, counts: bool = False) -> DataFrame:
+    """n_scored, (n_unscorable), accuracy_pct (2 decimals) and f1 (4 decimals); with counts, tp, fp, fn and tn as well.
 
     ``scorable`` names a boolean column; rows where it is false are only
     counted as unscorable.
@@ -46,4 +46,4 @@ def binary_evaluation(scored: DataFrame, truth: str = "truth", prediction: str =
         F.when(n > 0, F.round(F.lit(100.0) * (F.col("tp") + F.col("tn")) / n, 2)).alias("accuracy_pct"),
         F.when(n > 0, F.round(f1, 4)).alias("f1"),
     ]
-    return c.select(*cols)
+    return c.select(*cols, *(["tp", "fp", "fn", "tn"] if counts else []))

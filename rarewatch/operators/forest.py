@@ -126,6 +126,30 @@ def forest_from_tables(nodes: DataFrame, scaler: DataFrame, features: list[str]
     ])
 
 
+def tables_of_forest(model: PipelineModel, features: list[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
+    """The node and scaler tables of a trained binary pipeline (assembler, scaler, forest), the reverse of forest_from_tables.
+
+    Training multiplies a feature by 1 / deviation, scoring from tables divides it by the deviation. The results differ in
+    the last bit, which matters for values that lie on a threshold. So the scaling is moved into the trees: each
+    threshold becomes the largest unscaled value that the model lets pass, and the deviations become 1 (0 stays 0).
+    """
+    scaler, trees = model.stages[1:]
+    spark = SparkSession.active()
+    path = f"{run_folder(spark, 'trained_forest')}/forest"
+    trees.write().save(path)
+    inner, trained = F.col("nodeData.leftChild") >= 0, F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0))
+    std = F.get(F.array(*[F.lit(float(s)) for s in scaler.std]), F.col("nodeData.split.featureIndex"))
+    middle = trained * std
+    near = F.array(*[middle + middle * F.lit(step * 2.0**-53) for step in range(-8, 9)])
+    threshold = F.when(std > 0, F.array_max(F.filter(near, lambda x: x * (1 / std) <= trained))).otherwise(trained)
+    nodes = spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree_id"), F.col("nodeData.id").alias("node_id"), "nodeData.prediction", "nodeData.impurity", "nodeData.gain",
+        F.col("nodeData.leftChild").alias("left_child"), F.col("nodeData.rightChild").alias("right_child"), F.when(inner, F.col("nodeData.split.featureIndex")).alias("feature_index"),
+        F.when(inner, threshold).alias("threshold"), F.col("nodeData.impurityStats").alias("class_counts"),
+    )
+    return nodes, spark.createDataFrame([(i, f, float(s > 0)) for i, (f, s) in enumerate(zip(features, scaler.std))], "feature_index int, feature string, std double")
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Stores every stage, replacing an earlier model at ``path``."""
     model.write().overwrite().save(path)

@@ -51,7 +51,7 @@ class BinaryTraining:
 
 def train_binary(
     records: DataFrame, num_trees: int = 100, seed: int = DEFAULT_SEED, safe: str = SAFE_LABEL, checkpoint: bool = True,
-    max_depth: int = FOREST_SETTINGS["maxDepth"],
+    max_depth: int = FOREST_SETTINGS["maxDepth"], features: list[str] = FEATURES,
 ) -> BinaryTraining:
     """Undersample safe rows to the threat count and fit scaler and forest on the kept rows.
 
@@ -63,14 +63,14 @@ def train_binary(
     ok = scorable()
     n_set_aside = records.filter(~ok).count()
     usable = records.filter(ok)
-    balanced = undersample_majority(usable, seed=seed, safe=safe).select(*FEATURES, "binary_label")
+    balanced = undersample_majority(usable, seed=seed, safe=safe).select(*features, "binary_label")
     if checkpoint:
         checkpoint_root(records.sparkSession)
         balanced = balanced.checkpoint(eager=True)
     counts = balanced.agg(
         F.count_if(F.col("binary_label") == 1).alias("n_threat"), F.count_if(F.col("binary_label") == 0).alias("n_safe")
     ).collect()[0]
-    model = binary_pipeline(num_trees, seed, max_depth=max_depth).fit(balanced)
+    model = binary_pipeline(num_trees, seed, features, max_depth).fit(balanced)
     return BinaryTraining(model, int(counts.n_threat), int(counts.n_safe), int(n_set_aside))
 
 

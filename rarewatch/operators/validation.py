@@ -18,9 +18,11 @@ from rarewatch.functions.features import scorable
 from rarewatch.functions.hashing import uniform
 from rarewatch.operators.labels import EmptyClassError
 from rarewatch.operators.model_logs import BINARY, pr_auc, roc_auc
+from rarewatch.operators.prefix import running_before
+from rarewatch.operators.sampling import train_test_parts
 from rarewatch.operators.scoring import with_alerts
 from rarewatch.operators.training import train_binary
-from rarewatch.schema import DEFAULT_SEED, FEATURES, SERVED_THRESHOLD
+from rarewatch.schema import DEFAULT_SEED, FEATURES, SAFE_LABEL, SERVED_THRESHOLD
 from rarewatch.session import run_folder
 
 HELD_OUT = "model string, kind string, truth int, is_alert boolean, probability array<double>"
@@ -75,6 +77,53 @@ def backtest_by_year(records: DataFrame, num_trees: int = 100, seed: int = DEFAU
     return table.join(judged.drop("model"), "year", "left")
 
 
+def compare_and_promote(records: DataFrame, served: PipelineModel, num_trees: int = 100, seed: int = DEFAULT_SEED, threshold: float = SERVED_THRESHOLD) -> tuple[PipelineModel | None, DataFrame]:
+    """Retrains on four fifths of the records and compares the new model with the served one on the rest.
+
+    Returns the new model if it ranks threats better, by the area under the precision-recall curve, else None; and one
+    row per model with its alerts, the threats among them and its area. On a tie, or without threats to find, the
+    served model stays.
+    """
+    spark = records.sparkSession
+    parts = train_test_parts(_usable(records), seed=seed)
+    new = train_binary(parts.where("part = 'train'"), num_trees, seed).model
+    scores = _HeldOutScores(records, "promotion")
+    for name, model in (("served", served), ("new", new)):
+        scores.add(name, model, parts.where("part = 'test'").drop("part"), threshold)
+    held_out = scores.read()
+    threat = F.col("truth") == 1
+    counts = held_out.groupBy("model").agg(
+        F.count("*").alias("n_test"), F.count_if(threat).alias("n_threat"), F.count_if("is_alert").alias("n_alerts"), F.count_if(threat & F.col("is_alert")).alias("n_caught")
+    )
+    judged = {r.model: r for r in counts.join(pr_auc(held_out).select("model", "area"), "model", "left").collect()}
+    area = lambda name: judged[name].area if name in judged else None
+    better = area("new") is not None and (area("served") is None or area("new") > area("served"))
+    rows = [(name, *(judged[name][1:] if name in judged else (0, 0, 0, 0, None)), better == (name == "new")) for name in ("served", "new")]
+    return new if better else None, spark.createDataFrame(rows, "model string, n_test long, n_threat long, n_alerts long, n_caught long, area double, promoted boolean")
+
+
+def review_safe_labels(records: DataFrame, folds: int = 3, num_trees: int = 100, seed: int = DEFAULT_SEED, safe: str = SAFE_LABEL) -> DataFrame:
+    """Scores every scorable record with a model that never saw its address, and ranks those labelled safe.
+
+    record_id, address, label, fold, Certainty and review_rank. All rows of an address fall into one fold, and each fold is
+    scored by the model of the others. The safe-labelled record that looks most like a threat has rank 1; equal
+    scores share a rank, and other labels have none. Each fold's training part must hold both classes.
+    """
+    spark, path = records.sparkSession, run_folder(records.sparkSession, "label_review")
+    place = F.when(F.col("address").isNotNull(), uniform(["address"], seed, "review")).otherwise(uniform(["record_id"], seed, "review"))
+    usable = records.where(scorable()).withColumn("fold", F.floor(place * folds).cast("int"))
+    for fold in range(folds):
+        model = train_binary(usable.where(F.col("fold") != fold), num_trees, seed, safe).model
+        scored = with_alerts(model.transform(usable.where(F.col("fold") == fold)))
+        scored.select("record_id", "address", "label", "fold", "Certainty").write.mode("append").parquet(path)
+    scored = spark.read.parquet(path)
+    # Ranks follow from the number of safe-labelled rows at each score, added up from the highest score on.
+    sizes = scored.where(F.col("label") == safe).groupBy("Certainty").agg(F.count("*").alias("n"))
+    above = running_before(sizes, [F.col("Certainty").desc()], F.floor((1 - F.col("Certainty")) * 1024), {"n": F.col("n")})
+    ranks = above.select("Certainty", F.lit(safe).alias("label"), (F.col("n_before") + 1).alias("review_rank"))
+    return scored.join(ranks, ["Certainty", "label"], "left").select(*scored.columns, "review_rank")
+
+
 @dataclass
 class Tuning:
     model: PipelineModel

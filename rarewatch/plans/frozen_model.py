@@ -16,6 +16,7 @@ from rarewatch.functions.dates import day_key, key_day, key_year
 from rarewatch.functions.features import scorable
 from rarewatch.operators import forest
 from rarewatch.operators.evaluation import binary_evaluation
+from rarewatch.operators.explain import with_effects
 from rarewatch.operators.scoring import score, split_scorable, threat_probability, with_alerts
 from rarewatch.plans.common import frozen_model
 from rarewatch.session import run_folder
@@ -55,6 +56,13 @@ def batch_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_score_alerts_to(spark, data_dir, f"{run}/alerts", f"{run}/unscorable")
 
 
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the threat probability of every record that the saved model flags."""
+    flagged = scored_alerts(spark, data_dir)[0].where("is_alert")
+    explained = with_effects(flagged, tables.forest_nodes(spark, data_dir), tables.scaler_stats(spark, data_dir))
+    return explained.select("record_id", "address", "Certainty", "base", "effects", "main_feature")
+
+
 def daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (year, day): scored rows, alerts, labelled threats and threats caught."""
     scored, _ = scored_alerts(spark, data_dir)

@@ -27,7 +27,7 @@ from rarewatch.operators.labels import known_threat_filter
 from rarewatch.operators.messages import decode_messages, split_messages
 from rarewatch.operators.scoring import name_families, with_alerts
 from rarewatch.schema import RECORD_COLUMNS, SAFE_LABEL, SERVED_THRESHOLD
-from rarewatch.streaming.sinks import console_view, parquet_archive, running_aggregate
+from rarewatch.streaming.sinks import compacted_archive, console_view, parquet_archive, running_aggregate
 
 
 @dataclass
@@ -142,6 +142,12 @@ def start_threat_archive(
     return queries
 
 
+def start_compacted_threats(messages: DataFrame, archive: str, checkpoints: str, trigger: Trigger = Trigger(), compact_every: int = 50, safe: str = SAFE_LABEL) -> StreamingQuery:
+    """Archive messages whose given label names a threat, with partition and offset, in a log that stays compact."""
+    threats = known_threat_filter(decode_messages(messages), safe)
+    return compacted_archive(threats, archive, _ckpt(checkpoints, "compacted"), trigger.available_now, trigger.processing_time, compact_every)
+
+
 # Tasks that share the messages of one address when they are joined with a large watchlist.
 ADDRESS_SPLITS = 8
 
@@ -225,9 +231,9 @@ def label_status_agreement(messages: DataFrame, model: PipelineModel, threshold:
     return s.groupBy(L.side("label", safe).alias("given"), "Status").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
-def start_running(aggregate: DataFrame, out: str, checkpoints: str, name: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Run one running aggregate into an upsert log."""
-    return running_aggregate(aggregate, out, _ckpt(checkpoints, name), trigger.available_now, trigger.processing_time)
+def start_running(aggregate: DataFrame, out: str, checkpoints: str, name: str, trigger: Trigger = Trigger(), keys: list[str] | None = None) -> StreamingQuery:
+    """Run one running aggregate, grouped by keys, into a log of changed rows."""
+    return running_aggregate(aggregate, out, _ckpt(checkpoints, name), trigger.available_now, trigger.processing_time, keys=keys)
 
 
 def start_replay(records_stream: DataFrame, out: str, checkpoints: str, trigger: Trigger = Trigger()) -> StreamingQuery:

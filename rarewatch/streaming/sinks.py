@@ -3,21 +3,21 @@
 * Append-only outputs use Spark's Parquet file sink: its commit log under
   ``_spark_metadata`` and the query checkpoint make a restart add nothing
   twice. Read such an archive from its root so the commit log is honoured.
-* Running aggregates (update mode) go through :func:`upsert_log`: each
-  micro-batch writes its changed rows into its own ``batch_id=<n>`` folder,
-  replacing that folder if the batch is replayed after a failure, and
-  :func:`read_upsert_log` keeps each key's row from the latest batch.
+* Running aggregates (update mode) write each micro-batch's changed rows to a
+  log (see :mod:`rarewatch.streaming.batch_log`), which is compacted as it
+  grows; :func:`read_upsert_log` keeps each key's row from the latest batch.
+* :func:`compacted_archive` does the same for appended rows, where many small
+  batches would leave too many small files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from rarewatch.streaming.batch_log import log_writer, read_log
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -54,30 +54,30 @@ def console_view(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def upsert_log(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer that stores each batch's changed rows under ``batch_id=<n>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-
-    return write
-
-
 def running_aggregate(
     stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, processing_time: str | None = None,
-    name: str | None = None,
+    name: str | None = None, keys: list[str] | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into an upsert log at ``path``."""
+    """Run a streaming aggregation in update mode into a log at ``path``.
+
+    With its grouping keys, compaction drops the values that later batches have replaced.
+    """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_log(path))
+        .foreachBatch(log_writer(path, keys))
     )
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, processing_time).start()
 
 
+def compacted_archive(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, processing_time: str | None = None, compact_every: int = 50) -> StreamingQuery:
+    """Append the stream to a log at ``path`` whose small files are merged every so many batches; read it with read_log."""
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(log_writer(path, compact_every=compact_every))
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -99,13 +99,8 @@ def read_upsert_log(spark: SparkSession, path: str, keys: list[str], columns: li
 
     Empty (with ``schema``) if no batch has written yet.
     """
-    log = _read_or_empty(spark, path, schema)
-    if log is None:
-        return spark.createDataFrame([], schema).select(*columns)
-    latest = F.max_by(F.struct(*[F.col(c) for c in columns if c not in keys]), F.col("batch_id"))
-    return log.groupBy(*[F.col(k) for k in keys]).agg(latest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{c}").alias(c) for c in columns if c not in keys]
-    ).select(*columns)
+    numbered = StructType([*schema.fields, StructField("batch_id", LongType())]) if schema is not None else None
+    return read_log(spark, path, numbered, keys).select(*columns)
 
 
 def wait_all(queries: list[StreamingQuery]) -> None:

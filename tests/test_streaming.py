@@ -166,3 +166,20 @@ def test_watchlist_alerts_match_addresses_exactly_once(spark, tmp_path):
     got = sorted((r.partition, r.offset, r.address, r.label, r.n_records, r.n_threat) for r in spark.read.parquet(archive).collect())
     once = [(0, "a", "white", 3, 1), (1, "a", None, 3, 1), (4, "é ", None, 1, 1)]
     assert got == [(part, *row) for part in (0, 1) for row in once]
+
+
+def test_compacted_archive_is_whole_across_restarts(spark, sf0001, tmp_path):
+    from rarewatch.operators.messages import decode_messages
+    from rarewatch.streaming.batch_log import compact_log, current_parts, read_log
+
+    folder, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    for parts in ([0, 1], [2]):
+        land(spark, sf0001, folder, parts)
+        wait_all([jobs.start_compacted_threats(landed_topic_stream(spark, folder, 1), out, ckpt, ONCE, compact_every=2)])
+    decoded = decode_messages(tables.messages(spark, sf0001))
+    want = decoded.filter(F.col("label").isNotNull() & (F.col("label") != "white"))
+    for _ in range(2):
+        got = read_log(spark, out).select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        compact_log(spark, out)
+    assert len(current_parts(spark, out)) == 1
