@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from rarewatch.llm.vector_duplicates import similar_vectors
+from rarewatch.llm.common import stored
+from rarewatch.llm.vector_duplicates import _colliding, _listed, similar_vectors
 
 SCHEMA = "vec_id long, embedding array<double>, node string"
 
@@ -60,3 +61,12 @@ def test_odd_vectors(spark):
     assert got == sorted(alone + together, key=str)
     assert similar_vectors(docs.limit(0)).count() == 0
     assert similar_vectors(docs.where(F.col("vec_id") < 5)).count() == 4
+
+
+def test_unrelated_vectors_leave_no_pairs_to_store(spark):
+    """Vectors that share lists by chance are told apart where they meet."""
+    vectors = np.random.default_rng(4).normal(size=(4000, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    listed = stored(_listed(rows, np.zeros(64), 500), "listed-vectors")
+    alone = spark.createDataFrame([], "node long, ball long, away double")
+    assert _colliding(listed, alone, np.arccos(0.9)).count() < 400
