@@ -63,6 +63,18 @@ def test_odd_vectors(spark):
     assert similar_vectors(docs.where(F.col("vec_id") < 5)).count() == 4
 
 
+def test_every_loose_pair_is_found(spark):
+    """Pairs barely above the cosine, among vectors that have nothing to do with each other."""
+    rng = np.random.default_rng(3)
+    first, away = rng.normal(size=(2, 1500, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    away -= (away * first).sum(1, keepdims=True) * first
+    second = 0.901 * first + np.sqrt(1 - 0.901**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), "") for i, v in enumerate(np.concatenate([first, second]))]
+    got = similar_vectors(spark.createDataFrame(rows, SCHEMA)).where("n_links > 0").count()
+    assert got >= 0.998 * len(rows)
+
+
 def test_unrelated_vectors_leave_no_pairs_to_store(spark):
     """Vectors that share lists by chance are told apart where they meet."""
     vectors = np.random.default_rng(4).normal(size=(4000, 64))
