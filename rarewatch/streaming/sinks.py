@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -43,14 +44,17 @@ def console_view(
     stream: DataFrame, checkpoint: str, num_rows: int = 20, available_now: bool = False, processing_time: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Print each micro-batch (first ``num_rows`` rows) with its own progress checkpoint."""
-    writer = (
-        stream.writeStream.format("console")
-        .outputMode(output_mode)
-        .option("numRows", str(num_rows))
-        .option("truncate", "true")
-        .option("checkpointLocation", checkpoint)
-    )
+    """Print each micro-batch (first ``num_rows`` rows) with its own progress checkpoint.
+
+    Every task hands over its first rows only, so a large batch doesn't pass through Spark's driver.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        # A sorted limit runs every task, which a stream with state needs to save that state.
+        first = batch.select(F.struct(*[F.col(f"`{c}`") for c in batch.columns]).alias("row"), F.monotonically_increasing_id().alias("place"))
+        first.orderBy("place").select("row.*").show(num_rows)
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(show)
     return _trigger(writer, available_now, processing_time).start()
 
 

@@ -10,7 +10,7 @@ from rarewatch.operators.messages import split_messages
 from rarewatch.schema import KEYED_RECORD_SCHEMA, RECORD_COLUMNS
 from rarewatch.sources import tables
 from rarewatch.streaming import jobs
-from rarewatch.streaming.sinks import read_upsert_log, wait_all
+from rarewatch.streaming.sinks import console_view, read_upsert_log, wait_all
 from rarewatch.streaming.sources import file_table_stream, landed_topic_stream
 
 ONCE = jobs.Trigger(available_now=True)
@@ -183,3 +183,17 @@ def test_compacted_archive_is_whole_across_restarts(spark, sf0001, tmp_path):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
         compact_log(spark, out)
     assert len(current_parts(spark, out)) == 1
+
+
+def test_live_view_hands_over_first_rows_only(spark, tmp_path, capfd):
+    """A batch larger than what Spark's driver accepts is printed all the same."""
+    folder = str(tmp_path / "rows")
+    spark.range(0, 400_000, 1, 4).select(F.sha2(F.col("id").cast("string"), 256).alias("text")).write.parquet(folder)
+    stream = file_table_stream(spark, folder, spark.read.parquet(folder).schema, None)
+    conf = spark.sparkContext._jsc.sc().conf()
+    conf.set("spark.driver.maxResultSize", "1m")
+    try:
+        wait_all([console_view(stream, str(tmp_path / "ckpt"), num_rows=5, available_now=True)])
+    finally:
+        conf.remove("spark.driver.maxResultSize")
+    assert "only showing top 5 rows" in capfd.readouterr().out
