@@ -49,24 +49,32 @@ class BinaryTraining:
     n_set_aside: int
 
 
+def balanced_rows(
+    usable: DataFrame, seed: int = DEFAULT_SEED, safe: str = SAFE_LABEL, checkpoint: bool = True, features: list[str] = FEATURES
+) -> DataFrame:
+    """Features and binary_label of the scorable rows to train on, with safe rows undersampled to the threat count.
+
+    The rows are checkpointed to the shared checkpoint folder: a forest makes many passes over them, and a lost
+    executor then recomputes from the checkpoint, not from the full table.
+    """
+    balanced = undersample_majority(usable, seed=seed, safe=safe).select(*features, "binary_label")
+    if checkpoint:
+        checkpoint_root(usable.sparkSession)
+        balanced = balanced.checkpoint(eager=True)
+    return balanced
+
+
 def train_binary(
     records: DataFrame, num_trees: int = 100, seed: int = DEFAULT_SEED, safe: str = SAFE_LABEL, checkpoint: bool = True,
     max_depth: int = FOREST_SETTINGS["maxDepth"], features: list[str] = FEATURES,
 ) -> BinaryTraining:
     """Undersample safe rows to the threat count and fit scaler and forest on the kept rows.
 
-    Rows with a missing or NaN feature are set aside (and counted) before
-    balancing. The balanced rows are checkpointed to the shared checkpoint
-    folder: the forest makes many passes over them, and a lost executor then
-    recomputes from the checkpoint, not from the full table.
+    Rows with a missing or NaN feature are set aside (and counted) before balancing.
     """
     ok = scorable()
     n_set_aside = records.filter(~ok).count()
-    usable = records.filter(ok)
-    balanced = undersample_majority(usable, seed=seed, safe=safe).select(*features, "binary_label")
-    if checkpoint:
-        checkpoint_root(records.sparkSession)
-        balanced = balanced.checkpoint(eager=True)
+    balanced = balanced_rows(records.filter(ok), seed, safe, checkpoint, features)
     counts = balanced.agg(
         F.count_if(F.col("binary_label") == 1).alias("n_threat"), F.count_if(F.col("binary_label") == 0).alias("n_safe")
     ).collect()[0]

@@ -7,7 +7,9 @@ then come from that table in one pass each, the same way as for scores logged in
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -21,7 +23,7 @@ from rarewatch.operators.model_logs import BINARY, pr_auc, roc_auc
 from rarewatch.operators.prefix import running_before
 from rarewatch.operators.sampling import train_test_parts
 from rarewatch.operators.scoring import with_alerts
-from rarewatch.operators.training import train_binary
+from rarewatch.operators.training import balanced_rows, binary_pipeline, train_binary
 from rarewatch.schema import DEFAULT_SEED, FEATURES, SAFE_LABEL, SERVED_THRESHOLD
 from rarewatch.session import run_folder
 
@@ -142,9 +144,13 @@ def tune_binary(
     """
     usable = _usable(records).withColumn("fold", F.floor(uniform(["record_id"], seed, "fold") * folds))
     scores = _HeldOutScores(records, "tuning")
-    for num_trees, max_depth in candidates:
-        for fold in range(folds):
-            model = train_binary(usable.where(F.col("fold") != fold), num_trees, seed, max_depth=max_depth).model
+    for fold in range(folds):
+        # Balancing is the same for all candidates. They are trained side by side, since the steps of one forest leave cores idle.
+        balanced = balanced_rows(usable.where(F.col("fold") != fold), seed)
+        with ThreadPool(len(candidates)) as pool:
+            fit = inheritable_thread_target(records.sparkSession)(lambda c: binary_pipeline(c[0], seed, max_depth=c[1]).fit(balanced))
+            models = pool.map(fit, candidates)
+        for (num_trees, max_depth), model in zip(candidates, models):
             scores.add(f"{num_trees},{max_depth},{fold}", model, usable.where(F.col("fold") == fold))
     part = lambda i: F.split("model", ",")[i].cast("int")
     areas = pr_auc(scores.read()).groupBy(part(0).alias("num_trees"), part(1).alias("max_depth")).agg(F.avg("area").alias("mean_area")).collect()

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.ml import PipelineModel
 
+from rarewatch.operators import training
 from rarewatch.operators.scoring import name_families
 from rarewatch.operators.training import train_multiclass
 from rarewatch.operators.validation import backtest_by_year, tune_binary
@@ -44,6 +45,15 @@ def test_tuning_prefers_depth_where_classes_alternate(spark):
     assert tuned.model.stages[-1].getNumTrees == 3 and max(t.depth for t in tuned.model.stages[-1].trees) > 1
 
 
+def test_candidates_of_a_fold_share_their_rows(spark, monkeypatch):
+    balanced = []
+    draw = training.undersample_majority
+    monkeypatch.setattr(training, "undersample_majority", lambda *a, **k: balanced.append(1) or draw(*a, **k))
+    tune_binary(records(spark, year_of(2012, True)), candidates=((1, 1), (1, 2), (2, 1)), folds=2)
+    # Once a fold, and once for the winner.
+    assert len(balanced) == 3
+
+
 def test_families_are_named_without_the_safe_label(spark):
     labels = ["white"] * 6 + ["wolf"] * 3 + ["fox"]
     rows = [(2012, 10 * i + d, labels[i]) for i in range(10) for d in range(10)] * 2
