@@ -6,7 +6,8 @@ steps that keep hot passages and large groups of copies cheap, without dropping
 
 1. Documents with equal sets form one class; only its smallest doc_id goes on.
 2. The k smallest hashes of a class are its sketch. Linked classes share many sketch values, so a
-   class with too few values that any other class holds can have no link and leaves.
+   class with too few values that any other class holds can have no link and leaves. The first values
+   of the sketches tell that of most classes, so only the others have their whole sketches compared.
 3. The remaining values are ordered from rare to common, and only the first few of each class enter
    the inverted lists: as many as make sure that two linked classes meet in one list. A passage
    that thousands of documents quote is common, so it doesn't bring those documents together.
@@ -35,9 +36,10 @@ from rarewatch.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PCT = 75
-SKETCH_SIZE = 64
-# Compare all remaining pairs of the lists once they are at most this many per entry of the first lists. A round of hubs
-# allows more by this factor, since what the first hubs don't join is rarely joined by later ones.
+SKETCH_SIZE, FIRST_VALUES = 64, 24
+# Compare all remaining pairs of the lists once they are at most this many per entry of the first lists. At first a class
+# counts as one entry, however many lists it is in. A round of hubs allows more by this factor, since what the first hubs
+# don't join is rarely joined by later ones.
 PAIRS_PER_ENTRY, MORE_PAIRS = 4, 32
 # Members that make a component large enough to be compared with as a whole.
 CROWD = 8
@@ -55,12 +57,12 @@ def with_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
     return d.withColumn("shingles", F.sort_array(F.array_distinct(hashes))).drop("_words", "_n", "_starts")
 
 
-def least_common(size: Column) -> Column:
+def least_common(size: Column, sketch_size: int = SKETCH_SIZE) -> Column:
     """Common values that the sketches of a linked pair have at least, by the smaller size of sketch."""
     share = SIMILAR_PCT / 100
     expected = size * share
     slack = 4.3 * F.sqrt(size * share * (1 - share))
-    return F.greatest(F.lit(1), F.floor(F.when(size < SKETCH_SIZE, expected - slack / 2).otherwise(expected - slack))).cast("int")
+    return F.greatest(F.lit(1), F.floor(F.when(size < sketch_size, expected - slack / 2).otherwise(expected - slack))).cast("int")
 
 
 def similar(both: Column, a: Column, b: Column) -> Column:
@@ -85,6 +87,16 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
     return full.where(similar(both, F.size("shingles_a"), F.size("shingles_b"))).select("a", "b")
 
 
+def _linkable(classes: DataFrame) -> DataFrame:
+    """The classes that can have a link by the first values of their sketches, which are smaller sketches of their own."""
+    first = F.slice("sketch", 1, FIRST_VALUES)
+    entries = classes.select("node", F.size(first).alias("held"), F.explode(first).alias("value"))
+    shared = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1").select("value")
+    known = entries.join(shared, "value", "left_semi").groupBy("node", "held").agg(F.count("*").alias("n_shared"))
+    wanted = stored(known.where(F.col("n_shared") >= least_common(F.col("held"), FIRST_VALUES)).select("node"), "linkable")
+    return stored(classes.join(wanted, "node", "left_semi"), "linkable-classes")
+
+
 def _inverted_lists(classes: DataFrame) -> DataFrame:
     """(value, node, weight): the rare part of every sketch that can have a link."""
     held = F.size("sketch")
@@ -124,8 +136,10 @@ def _crowd_reaches(lists: DataFrame, sets: DataFrame) -> DataFrame:
     members = stored(lists.select("component", "node").distinct(), "members")
     crowds = members.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") >= CROWD).select("component")
     crowded = members.join(crowds, "component", "left_semi")
-    places = lists.join(crowds, "component", "left_semi").select("value", F.col("component").alias("crowd")).distinct()
-    near = lists.join(places, "value").where("component != crowd").select("node", "crowd").distinct()
+    places = lists.join(crowds, "component", "left_semi").groupBy("value").agg(F.collect_set("component").alias("crowds"))
+    # Most lists of a class hold the same crowds, so they are put together before they are told apart.
+    met = lists.join(places, "value").groupBy("node", "component").agg(F.collect_set("crowds").alias("crowds"))
+    near = met.select("node", "component", F.explode(F.array_distinct(F.flatten("crowds"))).alias("crowd")).where("component != crowd").select("node", "crowd")
     held = crowded.join(sets, "node").select(F.col("component").alias("crowd"), F.explode("shingles").alias("value")).distinct()
     own = near.join(sets, "node").select("node", "crowd", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
     common = own.join(held, ["crowd", "value"]).groupBy("node", "crowd").agg(F.count("*").alias("shared"), F.min("n").alias("n"))
@@ -171,6 +185,7 @@ def _pairs_between_components(lists: DataFrame) -> DataFrame:
 
 def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
     """Confirmed pairs of classes that connect all linked classes; None if there are none."""
+    classes = _linkable(classes)
     lists = stored(_inverted_lists(classes), "inverted-lists")
     wanted = stored(lists.select("node").distinct(), "candidates")
     sets = stored(with_shingles(docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi")).select(F.col("doc_id").alias("node"), "shingles").distinct(), "shingle-sets")
@@ -178,7 +193,8 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
     lists = lists.join(stored(_with_reach(sets), "reaches"), "node").withColumn("component", F.col("node"))
     bounds = lists.groupBy("value").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
     lists = stored(lists.join(bounds, "value").where("reach >= least AND n <= most").drop("least", "most"), "inverted-lists")
-    found, own_hubs, budget = None, None, PAIRS_PER_ENTRY * lists.count()
+    first = lists.agg(F.count_distinct("node").alias("classes"), F.count("*").alias("entries")).first()
+    found, own_hubs, budget = None, None, PAIRS_PER_ENTRY * first.classes
     while True:
         per_part = lists.groupBy("value", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
         per_list = per_part.groupBy("value").agg(
@@ -197,7 +213,7 @@ def _links(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
                 lists = lists.join(stored(_differences(lists, own_hubs, sets), "hub-differences"), "node", "left")
             links = _confirmed(_pairs_between_components(lists), classes, sets)
             return links if found is None else found.unionByName(links)
-        budget *= MORE_PAIRS
+        budget = max(budget, PAIRS_PER_ENTRY * first.entries) * MORE_PAIRS
         # The first hubs share most with others; should another round be needed, it tries others.
         order = F.col("weight") if found is None else F.xxhash64("node", F.lit(budget))
         hubs = lists.groupBy("value").agg(F.max(F.struct(order.alias("order"), "node", "component")).alias("hub"))

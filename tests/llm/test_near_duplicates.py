@@ -65,6 +65,27 @@ def test_groups_after_a_round_of_hubs_match_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == brute_force(rows)
 
 
+def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
+    rng, rows = random.Random(3), []
+    for group in range(20):
+        base = [str(rng.random()) for _ in range(300)]
+        for i in range(8):
+            copy = list(base)
+            for _ in range(3):
+                copy[rng.randrange(300)] = str(rng.random())
+            rows.append((8 * group + i, " ".join(copy), "x"))
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, classes, sets):
+        compared.append(pairs.count())
+        return confirmed(pairs, classes, sets)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 8 for i in range(len(rows))}
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_empty_table_and_missing_ids(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, "a b c d e f", ""), (7, "a b c d e f", ""), (None, "other words", "")]
