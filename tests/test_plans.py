@@ -33,4 +33,4 @@ def test_row_windows_are_partitioned_by_chunk(spark, sf001):
 
 def test_log_side_is_shuffled_once_on_record_id(spark, sf001):
     p = plan(model_logs.accuracy_by_model(spark, sf001))
-    assert p.count("REPARTITION_BY_COL") == 1
+    assert p.count("REPARTITION_BY_NUM") == 1
