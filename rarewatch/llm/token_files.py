@@ -11,17 +11,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarewatch.llm.common import stored
-from rarewatch.llm.tokens import encode_texts, pack_ids, unpack_ids, vocabulary_path
+from rarewatch.llm.tokens import binary_array, encode_texts, pack_texts, unpack_texts, vocabulary_path
 from rarewatch.session import run_folder
 from rarewatch.sources.tables import read_table
 
-# Texts that a task encodes at once.
-TEXTS_AT_ONCE = 1000
+# Bytes of text that a task encodes at once, give or take one text.
+TEXT_BYTES_AT_ONCE = 4_000_000
+
+
+def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents of the batch, and the number of ids of each."""
+    sizes = batch.column("n_tokens").to_numpy()
+    return unpack_texts(batch.column("control"), batch.column("data"), sizes), sizes
 
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -29,14 +36,12 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                ids = [np.frombuffer(b, "<u4") for b in encode_texts(part.column("text").to_pylist(), tokenizer, end_id)]
-                packed = [pack_ids(x) for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                    ["doc_id", "n_tokens", "control", "data"],
-                )
+            upto = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
+            cuts = [0, *np.flatnonzero(np.diff(upto // TEXT_BYTES_AT_ONCE)) + 1, batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                ids, sizes = encode_texts(part.column("text"), tokenizer, end_id)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), *pack_texts(ids, sizes)], ["doc_id", "n_tokens", "control", "data"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
 
@@ -47,11 +52,12 @@ def token_counts(ids: DataFrame, per_document: bool = False) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for control, data, n in zip(*(batch.column(c).to_pylist() for c in ("control", "data", "n_tokens"))):
-                found = unpack_ids(control, data, n)
-                uses = np.bincount(np.unique(found) if per_document else found, minlength=len(total))
-                uses[: len(total)] += total
-                total = uses
+            found, sizes = unpacked(batch)
+            if per_document:
+                found = np.concatenate([found[:0], *map(np.unique, np.split(found, np.cumsum(sizes)[:-1]))])
+            uses = np.bincount(found, minlength=len(total))
+            uses[: len(total)] += total
+            total = uses
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
@@ -73,12 +79,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     def in_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            sizes = batch.column("n_tokens").to_numpy()
-            packed = [pack_ids(rank[unpack_ids(*row)]) for row in zip(batch.column("control").to_pylist(), batch.column("data").to_pylist(), sizes)]
+            ids, sizes = unpacked(batch)
             ends = before + np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([part] * len(sizes), pa.int32()), pa.array(ends - sizes), batch.column("n_tokens"),
-                 pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
+                [batch.column("doc_id"), pa.array([part] * len(sizes), pa.int32()), pa.array(ends - sizes), batch.column("n_tokens"), *pack_texts(rank[ids], sizes)],
                 ["doc_id", "part", "before", "n_tokens", "control", "data"],
             )
             before = int(ends[-1]) if len(ends) else before
@@ -94,9 +98,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coded = zip(batch.column("control").to_pylist(), batch.column("data").to_pylist(), batch.column("n_tokens").to_pylist())
-            ids = pa.array([id_of[unpack_ids(*row)].astype("<u4").tobytes() for row in coded], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "part", "before", "n_tokens")] + [ids], ["doc_id", "part", "before", "n_tokens", "ids"])
+            ids, sizes = unpacked(batch)
+            values = binary_array(id_of[ids].astype("<u4").view(np.uint8), 4 * sizes)
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "part", "before", "n_tokens")] + [values], ["doc_id", "part", "before", "n_tokens", "ids"])
 
     decoded = rows.mapInArrow(decode, "doc_id long, part int, before long, n_tokens long, ids binary")
     # One row per file part.

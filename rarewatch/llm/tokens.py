@@ -1,26 +1,31 @@
 """Token ids of whole texts, and the byte code that stores them.
 
 Ids are coded with one to four data bytes each. Two bits per id name the number of bytes; four ids
-share one control byte, and the control bytes of a text stand apart from its data bytes. Both
-directions are a few numpy calls per text, whatever its length.
+share one control byte, and the control bytes of a text stand apart from its data bytes. Texts are
+encoded, coded and decoded many at a time, in a few numpy calls however many words they have.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
-
-# White space in front of a word stays with it. Control characters 1C-1F aren't white space to the tokenizers.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# A task remembers the ids of chunks up to this many characters, about 350 MB with their ids.
+import pyarrow as pa
+
+# By byte: letter A-Z or a-z, white space, other ASCII, part of another character. Control characters 1C-1F aren't
+# white space to the tokenizers.
+LETTER, BLANK, SIGN, WIDE = range(4)
+KIND = np.array([LETTER if chr(b).isalpha() else BLANK if b in b" \t\n\v\f\r" else SIGN for b in range(128)] + [WIDE] * 128, np.uint8)
+# By the kinds of two neighbours: whether a piece of text ends between them.
+ENDS_PIECE = np.array([[b in (BLANK, SIGN) if a == LETTER else b == BLANK and a != BLANK for b in range(4)] for a in range(4)]).ravel()
+# A task remembers the ids of pieces up to this many characters, about 350 MB with their ids.
 REMEMBERED_CHARS = 12_000_000
 
-# By control byte: which of the four bytes of each of its four ids are stored.
-STORED_BYTES = np.array([[[k <= (c >> 2 * i & 3) for k in range(4)] for i in range(4)] for c in range(256)])
+# By number of further bytes: which of an id's four bytes are stored.
+STORED_BYTES = np.tri(4, dtype=bool)
+SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -38,39 +43,102 @@ def _opened(path: str) -> tuple:
     return tokenizer, {}, [0]
 
 
-def encode_texts(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
-    """Per text its ids and the end id, as little-endian unsigned 32-bit integers.
+def _pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut into pieces, and the number of pieces up to the end of each text.
 
-    Neither kind of tokenizer used here joins text across the start of a white-space run, so each
-    word is encoded once and then looked up.
+    White space in front of a word stays with it. Neither kind of tokenizer used here joins text across the
+    end of a run of letters, or across the start of a white-space run.
+    """
+    texts = texts.fill_null("")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    chars = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    kind = KIND[chars]
+    starts = np.zeros(len(chars) + 1, bool)
+    starts[1:-1] = ENDS_PIECE[kind[:-1] << 2 | kind[1:]]
+    # White space may also begin with a character of several bytes: U+0085, U+00A0, U+1680, U+2000 to U+205F, U+3000.
+    after = np.flatnonzero((kind[:-1] == WIDE) & (kind[1:] == BLANK)) + 1
+    third, second = chars[after - 3], chars[after - 2]
+    blank = (second == 0xC2) | (third == 0xE1) & (second == 0x9A) | (third == 0xE2) & (second <= 0x81) | (third == 0xE3) & (second == 0x80)
+    starts[after[blank]] = False
+    starts[offsets] = True
+    starts[-1] = False
+    first = np.flatnonzero(starts)
+    pieces = pa.StringArray.from_buffers(len(first), pa.py_buffer(np.append(first, len(chars)).astype(np.int32)), pa.py_buffer(chars))
+    return pieces, np.searchsorted(first, offsets[1:])
+
+
+def encode_texts(texts: pa.StringArray, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each with the end id after it, and the number of ids of each text.
+
+    Each piece is encoded once and then looked up.
     """
     tokenizer, known, chars = _opened(path)
-    parts = [CHUNK.findall(t or "") for t in texts]
-    every = set().union(*parts)
+    pieces, ends = _pieces(texts)
+    coded = pieces.dictionary_encode()
+    every = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     if chars[0] > REMEMBERED_CHARS:
         known.clear()
         chars[0] = 0
     new = [c for c in every if c not in known]
-    for chunk, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[chunk] = array("I", found.ids).tobytes()
+    for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        known[piece] = array("I", found.ids).tobytes()
     chars[0] += sum(map(len, new))
-    end = array("I", [end_id]).tobytes()
-    return [b"".join(map(known.__getitem__, p)) + end for p in parts]
+    ids = [*map(known.__getitem__, every), array("I", [end_id]).tobytes()]
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    order = np.insert(coded.indices.to_numpy(), ends, len(every))
+    n = sizes[order]
+    upto = np.cumsum(n)
+    places = np.arange(n.sum()) + np.repeat((np.cumsum(sizes) - sizes)[order] - upto + n, n)
+    return np.frombuffer(b"".join(ids), "<u4")[places], np.diff(upto[ends + np.arange(len(ends))], prepend=0)
 
 
-def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit ids."""
+def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """The data cut into values of the given numbers of bytes."""
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _bytes(values: pa.BinaryArray) -> np.ndarray:
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32)
+    return np.frombuffer(data or b"", np.uint8)[offsets[values.offset] : offsets[values.offset + len(values)]]
+
+
+def _coded_places(sizes: np.ndarray) -> np.ndarray:
+    """Where the ids of texts are when each text begins with a control byte of its own."""
+    room = (sizes + 3) // 4 * 4
+    return np.arange(sizes.sum()) + np.repeat(np.cumsum(room) - room - np.cumsum(sizes) + sizes, sizes)
+
+
+def pack_texts(ids: np.ndarray, sizes: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+    """Control bytes and data bytes of each text, from the unsigned 32-bit ids of all and their number in each."""
     more = (ids > 0xFF).astype(np.uint8) + (ids > 0xFFFF) + (ids > 0xFFFFFF)
-    four = np.zeros((len(ids) + 3) // 4 * 4, np.uint8)
-    four[: len(ids)] = more
-    control = (four.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    held = STORED_BYTES[control].reshape(-1, 4)[: len(ids)]
-    return control.tobytes(), ids.astype("<u4").view(np.uint8).reshape(-1, 4)[held].tobytes()
+    controls = (sizes + 3) // 4
+    four = np.zeros(controls.sum() * 4, np.uint8)
+    four[_coded_places(sizes)] = more
+    four = four.reshape(-1, 4) << SHIFTS
+    upto = np.append(0, np.cumsum(more + np.int64(1)))
+    ends = np.cumsum(sizes)
+    data = ids.astype("<u4").view(np.uint8).reshape(-1, 4)[STORED_BYTES[more]]
+    return binary_array(four[:, 0] | four[:, 1] | four[:, 2] | four[:, 3], controls), binary_array(data, upto[ends] - upto[ends - sizes])
+
+
+def unpack_texts(control: pa.BinaryArray, data: pa.BinaryArray, sizes: np.ndarray) -> np.ndarray:
+    """The ids of all texts that pack_texts coded."""
+    more = (_bytes(control)[:, None] >> SHIFTS & 3).ravel()[_coded_places(sizes)]
+    out = np.zeros((len(more), 4), np.uint8)
+    out[STORED_BYTES[more]] = _bytes(data)
+    return out.view("<u4").ravel()
+
+
+def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
+    """Control bytes and data bytes of one text's ids."""
+    control, data = pack_texts(ids, np.array([len(ids)]))
+    return control[0].as_py(), data[0].as_py()
 
 
 def unpack_ids(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The n ids that pack_ids coded."""
-    held = STORED_BYTES[np.frombuffer(control, np.uint8)].reshape(-1, 4)[:n]
-    out = np.zeros((n, 4), np.uint8)
-    out[held] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").ravel()
+    return unpack_texts(pa.array([control], pa.binary()), pa.array([data], pa.binary()), np.array([n]))

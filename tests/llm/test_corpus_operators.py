@@ -8,6 +8,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rarewatch.llm import language_model, mixing, packing, page_text, quotations, secrets, token_files, tokens, vector_search
@@ -38,6 +39,17 @@ def test_id_code_round_trip():
         assert tokens.unpack_ids(*tokens.pack_ids(x), len(x)).tolist() == ids
 
 
+def test_words_are_encoded_once_whatever_sign_follows():
+    path = tokens.vocabulary_path("byte_bpe_50k.json")
+    texts = pa.array(["x the, the. the! the", None, "", "it's\u00a0  a\u3000 b\u0301 \u201cc\u201d d\x1c e"], pa.string())
+    tokens._opened.cache_clear()
+    tokens.encode_texts(texts[:1], path, 1)
+    assert set(tokens._opened(path)[1]) == {"x", " the", ",", ".", "!"}
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        ids, sizes = tokens.encode_texts(texts, tokens.vocabulary_path(name), 1)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [plain_ids(name, t, 1) for t in texts.to_pylist()]
+
+
 def test_token_files_hold_plain_ids_in_order(spark, tmp_path):
     rows, docs = made_up_docs(spark)
     token_files.write_token_files(docs, str(tmp_path / "t"), tokens.vocabulary_path("word_bpe_49k.json"), 2)
