@@ -17,7 +17,7 @@ steps that keep hot passages and large groups of copies cheap, without dropping
    that it meets most. That joins a group of near copies in as many comparisons as it has members.
    Then only members of different components are left to compare; hubs go on until those pairs are few.
    What a class has in common with a large component as a whole then ends most of its pairs with the
-   members. So does what it differs from its hub in, unless other classes differ in the same way. The
+   members. So does what it differs from its hub in, unless the other class differs in the same way. The
    pairs left are all compared.
 6. A pair is first judged by the sketch of its union, then by its full sets.
 
@@ -43,6 +43,8 @@ SKETCH_SIZE, FIRST_VALUES = 64, 24
 PAIRS_PER_ENTRY, MORE_PAIRS = 4, 32
 # Members that make a component large enough to be compared with as a whole.
 CROWD = 8
+# Columns of 64 bits that mark what a class differs from its hub in.
+MARKS = [f"marks_{i}" for i in range(4)]
 
 
 def with_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -147,12 +149,14 @@ def _crowd_reaches(lists: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _differences(lists: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, hub, excess, held) of the classes in the lists that have a hub.
+    """(node, hub, excess, extra, marks) of the classes in the lists that have a hub.
 
     Two sets are similar if they differ in few enough shingles, which is a matter of their sizes. Both differ from
     a common hub, and they differ from each other in all these shingles but those where both deviate alike.
-    excess is what a class's own differences exceed its part of the limit by, and held counts those that any
-    other class of that hub has too. So near copies with changes of their own need no comparison.
+    excess is what a class's own differences exceed its part of the limit by. Each difference that any other class of
+    that hub has too sets one bit of the marks, and extra counts those that met a bit already set. Two classes have
+    at most as many differences in common as bits and the smaller extra. So near copies changed in places of
+    their own need no comparison.
     """
     placed = lists.select("node").distinct().join(hubs.select("node", "hub"), "node")
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
@@ -161,9 +165,11 @@ def _differences(lists: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFram
     both = stored(both.select("node", "hub", F.size("shingles").alias("n"), deviation.alias("differs")), "differences")
     entries = both.select("node", "hub", F.explode("differs").alias("value"))
     shared = entries.groupBy("hub", "value").agg(F.count("*").alias("holders")).where("holders > 1").select("hub", "value")
-    held = entries.join(shared, ["hub", "value"]).groupBy("node").agg(F.count("*").alias("held"))
+    marks = [F.expr(f"bit_or(if(pmod(value, {len(MARKS)}) = {i}, shiftleft(1L, int(pmod(shiftright(value, 8), 64))), 0L))").alias(m) for i, m in enumerate(MARKS)]
+    held = entries.join(shared, ["hub", "value"]).groupBy("node").agg(F.count("*").alias("held"), *marks)
+    extra = F.col("held") - sum(F.bit_count(m) for m in MARKS)
     excess = (100 + SIMILAR_PCT) * F.size("differs") - (100 - SIMILAR_PCT) * F.col("n")
-    return both.join(held, "node", "left").select("node", F.col("hub").alias("common_hub"), excess.alias("excess"), F.coalesce("held", F.lit(0)).alias("held"))
+    return both.join(held, "node", "left").select("node", F.col("hub").alias("common_hub"), excess.alias("excess"), *[F.coalesce(c, F.lit(0)).alias(n) for c, n in [(extra, "extra"), *zip(map(F.col, MARKS), MARKS)]])
 
 
 def _pairs_between_components(lists: DataFrame) -> DataFrame:
@@ -178,7 +184,8 @@ def _pairs_between_components(lists: DataFrame) -> DataFrame:
     if "reaches" in lists.columns:
         fit += " AND a.n <= coalesce(b.reaches[a.component], b.reach) AND b.n <= coalesce(a.reaches[b.component], a.reach)"
     if "common_hub" in lists.columns:
-        fit += f" AND coalesce(a.common_hub != b.common_hub OR a.excess + b.excess <= {2 * (100 + SIMILAR_PCT)} * least(a.held, b.held), true)"
+        alike = " + ".join(["least(a.extra, b.extra)", *(f"bit_count(a.{m} & b.{m})" for m in MARKS)])
+        fit += f" AND coalesce(a.common_hub != b.common_hub OR a.excess + b.excess <= {2 * (100 + SIMILAR_PCT)} * ({alike}), true)"
     once = F.array_min(F.array_intersect("a.values", "b.values")) == F.col("a.value")
     return a.join(b, F.expr(fit) & once).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
