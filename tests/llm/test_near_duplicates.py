@@ -86,6 +86,29 @@ def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
     assert sum(compared) < 2 * len(rows)
 
 
+def test_near_copies_changed_in_other_places_are_not_compared(spark, monkeypatch):
+    """Texts just too far from their hub, each changed in places of its own."""
+    rng, base = random.Random(4), [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(120):
+        copy = list(base)
+        for place in rng.sample(range(5, 145, 10), 2 if i % 2 else 4):
+            copy[place] = f"new{rng.random()}"
+        rows.append((i, " ".join(copy)))
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, classes, sets):
+        compared.append(pairs.count())
+        return confirmed(pairs, classes, sets)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_ENTRY", 1e-6)
+    monkeypatch.setattr(near_duplicates, "MORE_PAIRS", 1e12)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_force(rows)
+    assert len(compared) == 2 and compared[1] < 2 * len(rows)
+
+
 def test_empty_table_and_missing_ids(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, "a b c d e f", ""), (7, "a b c d e f", ""), (None, "other words", "")]
