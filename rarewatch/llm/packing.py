@@ -14,52 +14,61 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.llm.common import stored
-from rarewatch.llm.token_files import encoded, token_counts
-from rarewatch.llm.tokens import unpack_ids, vocabulary_path
+from rarewatch.llm.token_files import DOCS_AT_ONCE, encoded, token_counts, unpacked, unpacked_parts
+from rarewatch.llm.tokens import binary_array, distinct_ids, vocabulary_path
 from rarewatch.sources.tables import read_table
 
 # BM25 settings, and how many of a seed's weightiest tokens are looked up.
 K1, B, QUERY_TOKENS = 1.2, 0.75, 16
 SHARD_TOKENS = 1_000_000
-# Tokens that place a document in the order, and documents that are added to a shard at once.
-PLACE_TOKENS, DOCS_AT_ONCE = 3, 100
+# Tokens that place a document in the order.
+PLACE_TOKENS = 3
 
 
 def token_scores(weight: np.ndarray, uses: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
     return (weight * uses * (K1 + 1) / (uses + K1 * (1 - B + B * length / mean_length))).astype(np.float32)
 
 
-def place(ids: np.ndarray, weight: np.ndarray, documents: np.ndarray, shard_docs: float, mean_length: float) -> bytes:
-    """A document's place in the order: its weightiest token among those that can fill a shard, then its weightiest shared ones."""
-    tokens, uses = np.unique(ids, return_counts=True)
-    score = token_scores(weight[tokens], uses, len(ids), mean_length) * (documents[tokens] > 1)
-    first = np.argmax(score * (documents[tokens] >= shard_docs))
-    score[first] = np.inf
-    return tokens[np.argsort(-score, kind="stable")[:PLACE_TOKENS]].astype(">u4").tobytes()
+def first_of_highest(score: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where the highest score of each document is, the first of equal ones."""
+    starts = np.cumsum(sizes) - sizes
+    highest = np.flatnonzero(score == np.repeat(np.maximum.reduceat(score, starts), sizes))
+    return highest[np.searchsorted(highest, starts)]
+
+
+def places(ids: np.ndarray, sizes: np.ndarray, weight: np.ndarray, documents: np.ndarray, shard_docs: float, mean_length: float) -> pa.BinaryArray:
+    """Each document's place in the order: its weightiest token among those that can fill a shard, then its weightiest shared ones."""
+    tokens, uses, distinct = distinct_ids(ids, sizes)
+    score = token_scores(weight[tokens], uses, np.repeat(sizes, distinct), mean_length) * (documents[tokens] > 1)
+    best = [first_of_highest(score * (documents[tokens] >= shard_docs), distinct)]
+    while len(best) < PLACE_TOKENS:
+        score[best[-1]] = -1
+        best.append(first_of_highest(score, distinct))
+    # A document with fewer distinct tokens has a shorter place.
+    chosen = tokens[np.stack(best, axis=1)][np.arange(PLACE_TOKENS) < distinct[:, None]]
+    return binary_array(chosen.astype(">u4").view(np.uint8), 4 * np.minimum(distinct, PLACE_TOKENS))
 
 
 class Index:
     """BM25 index of one shard: postings by token, and the weightiest tokens of each document."""
 
-    def __init__(self, ids: list[np.ndarray], weight: np.ndarray, mean_length: float) -> None:
-        tokens, uses = zip(*(np.unique(x, return_counts=True) for x in ids))
-        sizes = np.array(list(map(len, tokens)))
-        docs, token, n = np.repeat(np.arange(len(ids)), sizes), np.concatenate(tokens), np.concatenate(uses)
-        length = np.array(list(map(len, ids)))[docs]
-        score = token_scores(weight[token], n, length, mean_length)
-        ends = np.cumsum(sizes)
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, weight: np.ndarray, mean_length: float) -> None:
+        token, uses, distinct = distinct_ids(ids, sizes)
+        docs = np.repeat(np.arange(len(sizes)), distinct)
+        score = token_scores(weight[token], uses, sizes[docs], mean_length)
+        ends = np.cumsum(distinct)
         self.queries = []
-        for start, end in zip(ends - sizes, ends):
+        for start, end in zip(ends - distinct, ends):
             top = np.argpartition(-score[start:end], QUERY_TOKENS)[:QUERY_TOKENS] if end - start > QUERY_TOKENS else slice(None)
             self.queries.append(token[start:end][top])
-        order = np.argsort(token, kind="stable")
+        # Numbers of two bytes are sorted fastest.
+        order = np.argsort(token.astype(np.min_scalar_type(len(weight))), kind="stable")
         self.docs, self.score = docs[order], score[order]
         self.first = np.searchsorted(token[order], np.arange(len(weight) + 1))
 
@@ -119,15 +128,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens
     shards = max(1, round((total.tokens or 0) / SHARD_TOKENS))
     most_tokens = 2 * SHARD_TOKENS
 
-    @F.pandas_udf("binary")
-    def placed(control: pd.Series, data: pd.Series, n_tokens: pd.Series) -> pd.Series:
-        return pd.Series([place(unpack_ids(*row), weight, documents, total.docs / shards, mean_length) for row in zip(control, data, n_tokens)], dtype=object)
+    @F.arrow_udf("binary")
+    def placed(control: pa.Array, data: pa.Array, n_tokens: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([control, data, n_tokens], ["control", "data", "n_tokens"])
+        found = [places(ids, sizes, weight, documents, total.docs / shards, mean_length) for ids, sizes in unpacked_parts(batch)]
+        return pa.concat_arrays([pa.array([], pa.binary()), *found])
 
     def pack_shard(part: pa.Table, first: int) -> pa.Table:
         # In random order, so that the copies of a text are not seeds one after the other.
-        part = part.take(pa.array(np.random.default_rng(7).permutation(len(part))))
-        ids = [unpack_ids(*row) for row in zip(*(part.column(c).to_pylist() for c in ("control", "data", "n_tokens")))]
-        pieces = list(fill_sequences(ids, Index(ids, weight, mean_length), sequence_tokens))
+        part = part.take(pa.array(np.random.default_rng(7).permutation(len(part)))).combine_chunks()
+        found, sizes = unpacked(part.to_batches()[0])
+        ids = np.split(found, np.cumsum(sizes)[:-1])
+        pieces = list(fill_sequences(ids, Index(found, sizes, weight, mean_length), sequence_tokens))
         doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces))
         return pa.table({
             "doc_id": part.column("doc_id").take(pa.array(doc)), "start": start, "length": length,

@@ -8,6 +8,7 @@ control bytes and data bytes, the file part it lies in and the number of ids bef
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarewatch.llm.common import stored
-from rarewatch.llm.tokens import binary_array, encode_texts, pack_texts, unpack_texts, vocabulary_path
+from rarewatch.llm.tokens import binary_array, distinct_ids, encode_texts, pack_texts, unpack_texts, vocabulary_path
 from rarewatch.session import run_folder
 from rarewatch.sources.tables import read_table
 
 # Bytes of text that a task encodes at once, give or take one text.
 TEXT_BYTES_AT_ONCE = 4_000_000
+# Documents whose ids a task sorts, places or packs at once.
+DOCS_AT_ONCE = 100
 
 
 def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -31,6 +34,11 @@ def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return unpack_texts(batch.column("control"), batch.column("data"), sizes), sizes
 
 
+def unpacked_parts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for a few documents at a time, which takes less memory."""
+    return (unpacked(batch.slice(at, DOCS_AT_ONCE)) for at in range(0, batch.num_rows, DOCS_AT_ONCE))
+
+
 def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, n_tokens, control, data) of the columns doc_id and text, with the tokenizer's own ids."""
 
@@ -51,10 +59,9 @@ def token_counts(ids: DataFrame, per_document: bool = False) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            found, sizes = unpacked(batch)
+        for found, sizes in chain.from_iterable(map(unpacked_parts, batches)):
             if per_document:
-                found = np.concatenate([found[:0], *map(np.unique, np.split(found, np.cumsum(sizes)[:-1]))])
+                found, _, _ = distinct_ids(found, sizes)
             uses = np.bincount(found, minlength=len(total))
             uses[: len(total)] += total
             total = uses

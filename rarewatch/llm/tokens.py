@@ -8,11 +8,18 @@ encoded, coded and decoded many at a time, in a few numpy calls however many wor
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 # By byte: letter A-Z or a-z, white space, other ASCII, part of another character. Control characters 1C-1F aren't
 # white space to the tokenizers.
@@ -20,6 +27,8 @@ LETTER, BLANK, SIGN, WIDE = range(4)
 KIND = np.array([LETTER if chr(b).isalpha() else BLANK if b in b" \t\n\v\f\r" else SIGN for b in range(128)] + [WIDE] * 128, np.uint8)
 # By the kinds of two neighbours: whether a piece of text ends between them.
 ENDS_PIECE = np.array([[b in (BLANK, SIGN) if a == LETTER else b == BLANK and a != BLANK for b in range(4)] for a in range(4)]).ravel()
+# Letters that a tokenizer changes one by one, whatever stands beside them, as a regular expression lists them.
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 # A task remembers the ids of pieces up to this many characters, about 350 MB with their ids.
 REMEMBERED_CHARS = 12_000_000
 
@@ -40,7 +49,32 @@ def _opened(path: str) -> tuple:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}, [0]
+    return tokenizer, {}, [0], _seen_by_model(tokenizer)
+
+
+def _seen_by_model(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each Latin letter, and of a blank in front of a word, before its model sees them."""
+
+    def seen(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    letters = {ord(c): seen(c) for c in map(chr, range(256)) if re.fullmatch(f"[{LATIN}]", c)}
+    return letters | {ord(" "): seen(" a").removesuffix(seen("a"))}
+
+
+def _encode_pieces(pieces: list[str], path: str) -> Iterator[bytes]:
+    """The ids of each piece.
+
+    Most pieces are one word of Latin letters, perhaps after a blank. The tokenizer hands such a word to its model whole, with each
+    character changed in a fixed way. So these words go straight to the model, without the costly search for words in them.
+    """
+    tokenizer, _, _, seen = _opened(path)
+    is_word = pc.match_substring_regex(pa.array(pieces, pa.string()), f"^ ?[{LATIN}]+$").to_pylist()
+    others = iter(tokenizer.encode_batch_fast([piece for piece, word in zip(pieces, is_word) if not word], add_special_tokens=False))
+    tokenize = tokenizer.model.tokenize
+    for piece, word in zip(pieces, is_word):
+        yield array("I", [token.id for token in tokenize(piece.translate(seen))] if word else next(others).ids).tobytes()
 
 
 def _pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -74,16 +108,15 @@ def encode_texts(texts: pa.StringArray, path: str, end_id: int) -> tuple[np.ndar
 
     Each piece is encoded once and then looked up.
     """
-    tokenizer, known, chars = _opened(path)
+    _, known, chars, _ = _opened(path)
     pieces, ends = _pieces(texts)
     coded = pieces.dictionary_encode()
     every = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     if chars[0] > REMEMBERED_CHARS:
         known.clear()
         chars[0] = 0
-    new = [c for c in every if c not in known]
-    for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[piece] = array("I", found.ids).tobytes()
+    new = [piece for piece in every if piece not in known]
+    known.update(zip(new, _encode_pieces(new, path)))
     chars[0] += sum(map(len, new))
     ids = [*map(known.__getitem__, every), array("I", [end_id]).tobytes()]
     sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -106,6 +139,11 @@ def _bytes(values: pa.BinaryArray) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[offsets[values.offset] : offsets[values.offset + len(values)]]
 
 
+def _width(more: np.ndarray) -> int:
+    """The bytes of the narrowest number type that holds all ids with these numbers of further bytes."""
+    return 1 << int(more.max(initial=0)).bit_length()
+
+
 def _coded_places(sizes: np.ndarray) -> np.ndarray:
     """Where the ids of texts are when each text begins with a control byte of its own."""
     room = (sizes + 3) // 4 * 4
@@ -121,16 +159,30 @@ def pack_texts(ids: np.ndarray, sizes: np.ndarray) -> tuple[pa.BinaryArray, pa.B
     four = four.reshape(-1, 4) << SHIFTS
     upto = np.append(0, np.cumsum(more + np.int64(1)))
     ends = np.cumsum(sizes)
-    data = ids.astype("<u4").view(np.uint8).reshape(-1, 4)[STORED_BYTES[more]]
+    width = _width(more)
+    data = ids.astype(f"<u{width}").view(np.uint8).reshape(-1, width)[STORED_BYTES[:, :width][more]]
     return binary_array(four[:, 0] | four[:, 1] | four[:, 2] | four[:, 3], controls), binary_array(data, upto[ends] - upto[ends - sizes])
 
 
 def unpack_texts(control: pa.BinaryArray, data: pa.BinaryArray, sizes: np.ndarray) -> np.ndarray:
     """The ids of all texts that pack_texts coded."""
     more = (_bytes(control)[:, None] >> SHIFTS & 3).ravel()[_coded_places(sizes)]
-    out = np.zeros((len(more), 4), np.uint8)
-    out[STORED_BYTES[more]] = _bytes(data)
-    return out.view("<u4").ravel()
+    width = _width(more)
+    out = np.zeros((len(more), width), np.uint8)
+    out[STORED_BYTES[:, :width][more]] = _bytes(data)
+    return out.view(f"<u{width}").ravel().astype("<u4")
+
+
+def distinct_ids(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of all texts in ascending order, text by text, their uses in the text, and their number in each text."""
+    # Text and id share one number, which is sorted faster if it fits 32 bits.
+    bits = int(ids.max(initial=0)).bit_length()
+    number = np.uint32 if bits + len(sizes).bit_length() <= 32 else np.uint64
+    keys = np.repeat(np.arange(len(sizes), dtype=number) << number(bits), sizes) | ids.astype(number)
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    text, found = (x.astype(np.int64) for x in (keys[first] >> number(bits), keys[first] & number((1 << bits) - 1)))
+    return found, np.diff(first, append=len(keys)), np.bincount(text, minlength=len(sizes))
 
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:

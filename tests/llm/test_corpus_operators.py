@@ -39,6 +39,14 @@ def test_id_code_round_trip():
         assert tokens.unpack_ids(*tokens.pack_ids(x), len(x)).tolist() == ids
 
 
+def test_distinct_ids_of_each_text():
+    for texts in ([[5, 2, 5], [0], [], [2, 2]], [[2**32 - 1, 7, 7], [7]], [[0, 0], [0]], [[]]):
+        flat = np.array([i for x in texts for i in x], np.uint32)
+        ids, uses, distinct = tokens.distinct_ids(flat, np.array([len(x) for x in texts]))
+        assert ids.tolist() == [i for x in texts for i in sorted(set(x))] and distinct.tolist() == [len(set(x)) for x in texts]
+        assert uses.tolist() == [x.count(i) for x in texts for i in sorted(set(x))]
+
+
 def test_words_are_encoded_once_whatever_sign_follows():
     path = tokens.vocabulary_path("byte_bpe_50k.json")
     texts = pa.array(["x the, the. the! the", None, "", "it's\u00a0  a\u3000 b\u0301 \u201cc\u201d d\x1c e"], pa.string())
@@ -50,6 +58,43 @@ def test_words_are_encoded_once_whatever_sign_follows():
         assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [plain_ids(name, t, 1) for t in texts.to_pylist()]
 
 
+def test_latin_words_go_straight_to_the_model(monkeypatch):
+    class Watched:
+        """A tokenizer that lists the pieces which it has to search for words."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model, self.searched = tokenizer, tokenizer.model, []
+
+        def encode_batch_fast(self, pieces, **settings):
+            self.searched += pieces
+            return self.tokenizer.encode_batch_fast(pieces, **settings)
+
+    letters = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+    texts = pa.array([f"The caf\u00e9 \u00c9t\u00e9 {letters} x{letters}\nand, \u0107a 12"], pa.string())
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer, _, _, seen = tokens._opened(tokens.vocabulary_path(name))
+        watched = Watched(tokenizer)
+        monkeypatch.setattr(tokens, "_opened", lambda path, opened=(watched, {}, [0], seen): opened)
+        ids, _ = tokens.encode_texts(texts, name, 1)
+        monkeypatch.undo()
+        assert ids.tolist() == plain_ids(name, texts[0].as_py(), 1)
+        assert sorted(watched.searched) == ["\nand", " 12", " \u0107a", ","]
+
+
+def test_documents_are_placed_many_at_a_time():
+    rng = np.random.default_rng(3)
+    docs = [rng.integers(0, 40, n).astype(np.uint32) for n in (1, 2, 3, 50, 1, 200, 7)]
+    documents = np.bincount(np.concatenate([np.unique(x) for x in docs]), minlength=40)
+    weight, mean = np.log1p(7 / (documents + 0.5)).astype(np.float32), float(np.mean([len(x) for x in docs]))
+    got = packing.places(np.concatenate(docs), np.array([len(x) for x in docs]), weight, documents, 3, mean).to_pylist()
+    for place, doc in zip(got, docs, strict=True):
+        found, uses = np.unique(doc, return_counts=True)
+        score = dict(zip(found.tolist(), packing.token_scores(weight[found], uses, len(doc), mean) * (documents[found] > 1)))
+        first = max(score, key=lambda t: (score[t] * (documents[t] >= 3), -t))
+        rest = sorted(score.keys() - {first}, key=lambda t: (-score[t], t))
+        assert np.frombuffer(place, ">u4").tolist() == [first, *rest][:3]
+
+
 def test_token_files_hold_plain_ids_in_order(spark, tmp_path):
     rows, docs = made_up_docs(spark)
     token_files.write_token_files(docs, str(tmp_path / "t"), tokens.vocabulary_path("word_bpe_49k.json"), 2)
